@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import json
 import math
 import os
 
@@ -65,10 +66,34 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same(df: DataFrame, sql: str, tables_dir: str, ordered: bool = False) -> int:
+def _canonical_json(v):
+    if v is None:
+        return None
+    text = bytes.fromhex(v).decode("utf-8") if isinstance(v, str) and not v.lstrip().startswith("{") else v
+    return json.dumps(_numbers_as_float(json.loads(text)), sort_keys=True)
+
+
+def _numbers_as_float(v):
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, list):
+        return [_numbers_as_float(x) for x in v]
+    return {k: _numbers_as_float(x) for k, x in v.items()}
+
+
+def assert_same(df: DataFrame, sql: str, tables_dir: str, ordered: bool = False, json_cols: tuple = ()) -> int:
     names, expected = duckdb_rows(sql, tables_dir)
     got = spark_rows(df)
     assert list(df.columns) == names, f"columns differ: {df.columns} vs {names}"
+    idx = [names.index(c) for c in json_cols]
+    if idx:
+
+        def fix(r):
+            return tuple(_canonical_json(x) if i in idx else x for i, x in enumerate(r))
+
+        got, expected = [fix(r) for r in got], [fix(r) for r in expected]
     assert len(got) == len(expected), f"row counts differ: spark {len(got)} duckdb {len(expected)}"
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
