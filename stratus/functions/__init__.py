@@ -19,6 +19,8 @@ from stratus.functions.columns import (
     observation_url,
     offset_hours,
     parse_payload,
+    parsed_payload,
+    whole_object,
     place_url,
     primary_condition,
     round_coordinate,
@@ -43,6 +45,8 @@ __all__ = [
     "observation_url",
     "offset_hours",
     "parse_payload",
+    "parsed_payload",
+    "whole_object",
     "place_url",
     "primary_condition",
     "round_coordinate",

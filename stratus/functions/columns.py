@@ -34,20 +34,29 @@ def as_valid_text(value) -> Column:
 
 
 _PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def parse_payload(text) -> Column:
-    """Permissive parse against the fixed payload schema.
+def parsed_payload(text) -> Column:
+    """One permissive parse against the payload schema plus ``_corrupt_record``, the raw text of
+    any record the parser could not read cleanly (a mistyped field, or text that is not JSON).
 
-    A field whose JSON type does not fit its column is null on its own; text that is not a
-    complete JSON object (truncated, an array, plain words) gives null. The parser flags every
-    record it could not read cleanly; only those are checked again for being a whole JSON object,
-    so a clean record is parsed once.
+    A field whose JSON type does not fit its column is null on its own.
     """
-    t = _col(text)
-    parsed = F.from_json(t, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    whole = parsed.getField("_corrupt_record").isNull() | F.json_object_keys(t).isNotNull()
-    return F.when(whole, parsed.dropFields("_corrupt_record"))
+    return F.from_json(_col(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def whole_object(corrupt, text) -> Column:
+    """Whether parsed text was a whole JSON object: clean records are; a flagged record is checked
+    again (truncated text, arrays and plain words are not whole objects)."""
+    return _col(corrupt).isNull() | F.json_object_keys(_col(text)).isNotNull()
+
+
+def parse_payload(text) -> Column:
+    """The payload as one struct column; null unless the text is a whole JSON object."""
+    parsed = parsed_payload(text)
+    return F.when(whole_object(parsed.getField("_corrupt_record"), text),
+                  F.struct(*[parsed.getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
 
 
 def primary_condition(weather, field: str) -> Column:

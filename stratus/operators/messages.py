@@ -9,12 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import as_text, as_valid_text, local_date_of, parse_payload
+from stratus.functions import as_text, as_valid_text, local_date_of, parsed_payload, whole_object
 from stratus.schemas import KNOWN_PAYLOAD_KEYS, PAYLOAD_FIELDS
 
 ORDER_COLUMNS = ["broker_time", "partition", "offset"]
 
 
+def with_payload(records: DataFrame, keep: list) -> DataFrame:
+    """``keep`` columns plus the 14 payload columns of each record's value.
+
+    The parse runs inside a generator (``inline`` of a one-element array), which the optimizer
+    never copies into filters or other projections, so each value is parsed exactly once however
+    many fields and predicates read it. Fields of text that is not a whole JSON object are nulled.
+    """
+    staged = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(parsed_payload(as_text("value")))))
+    whole = whole_object(F.col("_corrupt_record"), as_text("_value"))
+    out_keep = [n for n in staged.columns if n not in PAYLOAD_FIELDS and n not in ("_value", "_corrupt_record")]
+    return staged.select(*out_keep, *[F.when(whole, F.col(n)).alias(n) for n in PAYLOAD_FIELDS])
+
+
 def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Parse each record's value against the payload schema and lift the 14 fields to columns.
 
@@ -22,8 +35,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     for the record's ``timestamp``. Bad JSON gives nulls, a mistyped field is null on its own.
     """
     kept = [F.col("timestamp").alias("broker_time") if k == "broker_time" else F.col(k) for k in keep]
-    parsed = messages.select(*kept, parse_payload(as_text("value")).alias("_payload"))
-    return parsed.select(*keep, *[F.col("_payload").getField(f).alias(f) for f in PAYLOAD_FIELDS])
+    return with_payload(messages, kept)
 
 
 def is_usable(decoded: DataFrame | None = None) -> Column:
@@ -42,18 +54,8 @@ def unusable_reason(value: Column, text: Column) -> Column:
 
 def split_records(messages: DataFrame) -> DataFrame:
     """Every record once, decoded, with ``usable`` and, for unusable ones, ``reason`` and ``raw_text``."""
-    parsed = messages.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        "value",
-        parse_payload(as_text("value")).alias("_payload"),
-    )
-    cols = [F.col("_payload").getField(f).alias(f) for f in PAYLOAD_FIELDS]
-    flagged = parsed.select("topic", "partition", "offset", "broker_time", "value", *cols).withColumn(
-        "usable", is_usable()
-    )
+    kept = ["topic", "partition", "offset", F.col("timestamp").alias("broker_time"), "value"]
+    flagged = with_payload(messages, kept).withColumn("usable", is_usable())
     text = F.when(~F.col("usable"), as_valid_text("value"))
     return flagged.withColumn("raw_text", text).withColumn(
         "reason", F.when(~F.col("usable"), unusable_reason(F.col("value"), F.col("raw_text")))
