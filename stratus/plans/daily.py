@@ -56,10 +56,10 @@ def daily_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the summary; the candidates and facts are built from the same scan.
     """
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir).checkpoint()
     path = scratch_path(spark, "lake")
     lake.write_lake(obs, path)
-    day = latest_day(lake.read_lake(spark, path))
+    day = latest_day(obs)
     return daily_tables_for(spark, path, day or "0000-00-00").summary
 
 
