@@ -68,30 +68,35 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return split.where(~F.col("usable")).select("partition", "offset", "broker_time", "reason", "raw_text")
 
 
-def mark_late(usable: DataFrame, lateness_seconds: int = 600, bucket_seconds: int = 300) -> DataFrame:
-    """Flag usable records that a stream with ``lateness_seconds`` of allowed lateness may drop.
-
-    Records are taken in arrival order (broker time, partition, offset). For each, ``max_seen_dt``
-    is the largest ``dt`` among the records before it; it is late when ``dt <= max_seen_dt -
-    lateness``. The running maximum is computed in two levels so no task ever holds the whole
-    topic: a prefix maximum over fixed arrival-time buckets (one row per bucket), then a running
-    maximum inside each bucket. The bucket table is small and AQE broadcasts it when it is.
+def mark_late(records: DataFrame, lateness_seconds: int = 600, bucket_seconds: int = 300,
+              usable: Column | None = None) -> DataFrame:
+    """Flag records that a stream with ``lateness_seconds`` of allowed lateness may drop.
+
+    Records are taken in arrival order (broker time, partition, offset); only usable ones (all,
+    unless ``usable`` is given) count. For each, ``max_seen_dt`` is the largest ``dt`` among the
+    usable records before it; a usable record is late when ``dt <= max_seen_dt - lateness``. The
+    running maximum is computed in two levels so no task ever holds the whole topic: one window
+    pass per arrival-time bucket gives the in-bucket running maximum and the bucket's maximum; a
+    prefix maximum over the small table of bucket maxima then carries earlier buckets in.
     """
+    ok = F.lit(True) if usable is None else usable
     bucket = F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    b = usable.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy("_bucket").agg(F.max("dt").alias("_bucket_max"))
-    prior = per_bucket.select(
+    b = records.withColumn("_bucket", bucket).withColumn("_dt", F.when(ok, F.col("dt")))
+    ordered = Window.partitionBy("_bucket").orderBy(*ORDER_COLUMNS)
+    windowed = b.select(
+        "*",
+        F.max("_dt").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_bucket"),
+        F.max("_dt").over(Window.partitionBy("_bucket")).alias("_bucket_max"),
+        (F.row_number().over(ordered) == 1).alias("_first"),
+    )
+    prior = windowed.where("_first").select(
         "_bucket",
         F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
-    m = b.join(prior, "_bucket").withColumn(
-        "max_seen_dt", F.greatest(F.col("_prior_max"), F.max("dt").over(in_bucket))
-    )
-    late = F.coalesce(F.col("dt") <= F.col("max_seen_dt") - F.lit(lateness_seconds), F.lit(False))
-    return m.drop("_bucket", "_prior_max").withColumn("is_late", late).withColumn(
-        "lag_seconds", (F.col("max_seen_dt") - F.col("dt")).cast("long")
-    )
+    m = windowed.join(prior, "_bucket").withColumn("max_seen_dt", F.greatest(F.col("_prior_max"), F.col("_in_bucket")))
+    late = F.coalesce(ok & (F.col("dt") <= F.col("max_seen_dt") - F.lit(lateness_seconds)), F.lit(False))
+    return m.drop("_bucket", "_dt", "_in_bucket", "_bucket_max", "_first", "_prior_max").withColumn(
+        "is_late", late).withColumn("lag_seconds", (F.col("max_seen_dt") - F.col("dt")).cast("long"))
 
 
 def late_messages(messages: DataFrame, lateness_seconds: int = 600) -> DataFrame:
@@ -111,11 +116,7 @@ def late_messages(messages: DataFrame, lateness_seconds: int = 600) -> DataFrame
 def data_quality_daily(messages: DataFrame, lateness_seconds: int = 600, tz: str = "Asia/Ho_Chi_Minh") -> DataFrame:
     """Per local day of broker time: records, repeats, unusable, usable, distinct observations, late."""
     split = split_records(messages).select("topic", "partition", "offset", "broker_time", "usable", "id", "dt")
-    usable = mark_late(split.where("usable"), lateness_seconds).select(
-        "topic", "partition", "offset", "broker_time", "usable", "id", "dt", "is_late"
-    )
-    unusable = split.where(~F.col("usable")).withColumn("is_late", F.lit(False))
-    rows = usable.unionByName(unusable).withColumn("date", local_date_of("broker_time", tz))
+    rows = mark_late(split, lateness_seconds, usable=F.col("usable")).withColumn("date", local_date_of("broker_time", tz))
     return rows.groupBy("date").agg(
         F.count(F.lit(1)).alias("records"),
         (F.count(F.lit(1)) - F.count_distinct("topic", "partition", "offset")).alias("repeated_records"),

@@ -19,45 +19,48 @@ def with_previous(obs: DataFrame, columns: list[str], key: str = "city_id", ts:
 
     Inside a chunk (a key's local day) a plain ``lag`` does it. The first row of a chunk takes the
     last row of the key's nearest earlier chunk, found on a table of one row per key and chunk.
+    That table is taken from the windowed rows themselves, so both sides of the final join read
+    the same shuffle and the input is computed once.
     """
     carried = [ts, *columns]
     inner = Window.partitionBy(key, chunk).orderBy(ts)
+    whole_chunk = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lagged = obs.select(
         "*",
         *[F.lag(c).over(inner).alias(f"prev_{c}") for c in carried],
         (F.row_number().over(inner) == 1).alias("_first_in_chunk"),
+        F.last(F.struct(*carried)).over(whole_chunk).alias("_chunk_last"),
     )
-    ends = obs.groupBy(key, chunk).agg(F.max_by(F.struct(*carried), F.col(ts)).alias("_last"))
+    ends = lagged.where("_first_in_chunk").select(key, chunk, "_chunk_last")
     by_chunk = Window.partitionBy(key).orderBy(chunk)
-    edges = ends.select(key, chunk, F.lag("_last").over(by_chunk).alias("_before"))
+    edges = ends.select(key, chunk, F.lag("_chunk_last").over(by_chunk).alias("_before"))
     joined = lagged.join(edges, [key, chunk], "left")
     fixed = [
         F.when(F.col("_first_in_chunk"), F.col("_before").getField(c)).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
         for c in carried
     ]
-    keep = [c for c in obs.columns]
-    return joined.select(*keep, *fixed)
+    return joined.select(*obs.columns, *fixed)
 
 
 def trailing(obs: DataFrame, value_aggs: dict[str, Column], lookback_seconds: int, upper_offset: int = 0,
-             key: str = "city_id", ts: str = "timestamp", bucket_seconds: int = 86400,
-             exclude_self: bool = False) -> DataFrame:
+             key: str = "city_id", ts: str = "timestamp", bucket_seconds: int = 86400) -> DataFrame:
     """Aggregates over the same key's rows with ``ts`` in [t - lookback, t + upper_offset].
 
     ``value_aggs`` maps output names to aggregate expressions (e.g. ``F.sum("rain")``) that are
     evaluated over the frame. Rows sit in fixed buckets of ``bucket_seconds`` (at least the
-    lookback); a row near the end of its bucket is also copied into the next one, so every frame
-    lies inside one (key, bucket) partition. Only the rows' own (home) copies are returned.
+    lookback); a row near the end of its bucket is also emitted into the next one (one
+    ``explode``, no second scan), so every frame lies inside one (key, bucket) partition. Only
+    the rows' own (home) copies are returned. ``upper_offset`` must not be positive.
     """
-    if bucket_seconds < lookback_seconds:
-        raise ValueError("bucket_seconds must cover the lookback")
+    if bucket_seconds < lookback_seconds or upper_offset > 0:
+        raise ValueError("bucket_seconds must cover the lookback, and the frame must end at the row")
     secs = F.unix_seconds(F.col(ts))
     home = F.floor(secs / F.lit(bucket_seconds)).cast("long")
-    base = obs.withColumn("_s", secs).withColumn("_bucket", home).withColumn("_home", F.lit(True))
-    spill = base.where(F.col("_s") >= (F.col("_bucket") + 1) * bucket_seconds - lookback_seconds).withColumn(
-        "_bucket", F.col("_bucket") + 1
-    ).withColumn("_home", F.lit(False))
-    both = base.unionByName(spill)
+    near_end = secs >= (home + 1) * bucket_seconds - lookback_seconds
+    copies = F.when(near_end, F.array(F.struct(home.alias("b"), F.lit(True).alias("h")),
+                                      F.struct((home + 1).alias("b"), F.lit(False).alias("h")))).otherwise(
+        F.array(F.struct(home.alias("b"), F.lit(True).alias("h"))))
+    both = obs.select("*", secs.alias("_s"), F.inline(copies)).withColumnRenamed("b", "_bucket").withColumnRenamed("h", "_home")
     frame = Window.partitionBy(key, "_bucket").orderBy("_s").rangeBetween(-lookback_seconds, upper_offset)
     out = both.select("*", *[agg.over(frame).alias(name) for name, agg in value_aggs.items()])
     return out.where("_home").drop("_s", "_bucket", "_home")
