@@ -74,47 +74,64 @@ def city_rows_to_add(obs: DataFrame, stored_cities: DataFrame) -> tuple[DataFram
 # ---- the load steps -----------------------------------------------------------------------
 
 
+def _counts(flagged: DataFrame, column: str = "_status") -> dict[str, int]:
+    """Row counts per status in one small aggregation."""
+    return {r[0]: r[1] for r in flagged.groupBy(column).count().collect()}
+
+
 def load_cities(store: ParquetTables, obs: DataFrame) -> LoadReport:
     """Append one row per new city id; stored cities are never updated."""
-    add, rejected = city_rows_to_add(obs, store.read(CITIES))
-    add = add.checkpoint()
-    n = add.count()
+    unseen = obs.join(store.read(CITIES).select("city_id"), "city_id", "left_anti")
+    latest = O.latest_per_city(unseen, ["city_id", "city_name", "latitude", "longitude", "timestamp"])
+    checked = C.check(latest.drop("timestamp"), C.CITY_RULES).checkpoint()
+    counts = _counts(checked, "accepted")
+    n = counts.get(True, 0)
     if n:
-        store.append(CITIES, add)
-    return LoadReport(CITIES, n, rejected.count())
+        store.append(CITIES, C.conform(checked.where("accepted"), C.CITY_RULES).select(
+            "city_id", "city_name", "latitude", "longitude"))
+    return LoadReport(CITIES, n, counts.get(False, 0))
+
+
+def _placed(checked: DataFrame, cities: DataFrame) -> DataFrame:
+    """Checked rows with ``_status``: rejected by the contract, orphan (city not stored), or placed."""
+    present = cities.select("city_id", F.lit(True).alias("_city"))
+    j = checked.join(present, "city_id", "left")
+    status = F.when(~F.col("accepted"), "rejected").when(F.col("_city").isNull(), "orphan").otherwise("placed")
+    return j.withColumn("_status", status).drop("_city")
 
 
 def load_facts(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
-    """Append accepted facts whose city is stored and whose (city_id, timestamp) is not yet stored."""
-    checked = checked_facts(obs).checkpoint()
-    contract_rejects = checked.where(~F.col("accepted")).count()
-    conformed = C.conform(checked.where("accepted"), C.MEASUREMENT_RULES).select(*FACT_COLUMNS, "date")
-    cities = store.read(CITIES).select("city_id")
-    orphan_count = C.orphans(conformed, cities).count()
-    placed = conformed.join(cities, "city_id", "left_semi")
-    stored = store.read(MEASUREMENTS, with_layout=True).select(*FACT_KEY, "date")
-    new = placed.join(stored, [*FACT_KEY, "date"], "left_anti").checkpoint()
-    n = new.count()
+    """Append accepted facts whose city is stored and whose (city_id, timestamp) is not yet stored.
+
+    One pass flags every fact (rejected, orphan, already stored, new) and is materialised; the
+    stored-fact lookup joins on the day partition too, so only the loaded days are read.
+    """
+    checked = checked_facts(obs)
+    placed = _placed(checked, store.read(CITIES))
+    stored = store.read(MEASUREMENTS, with_layout=True).select(*FACT_KEY, "date", F.lit(True).alias("_stored"))
+    flagged = placed.join(stored, [*FACT_KEY, "date"], "left").withColumn(
+        "_status", F.when((F.col("_status") == "placed") & F.col("_stored").isNotNull(), "stored").otherwise(F.col("_status"))
+    ).drop("_stored").checkpoint()
+    counts = _counts(flagged)
+    n = counts.get("placed", 0)
     if n:
+        new = C.conform(flagged.where(F.col("_status") == "placed"), C.MEASUREMENT_RULES).select(*FACT_COLUMNS, "date")
         keyed = C.with_surrogate_key(new, "measurement_id", store.max_key(MEASUREMENTS, "measurement_id"))
         store.append(MEASUREMENTS, keyed.withColumn("created_at", F.lit(load_time).cast("timestamp")))
-    return LoadReport(MEASUREMENTS, n, contract_rejects + orphan_count)
+    return LoadReport(MEASUREMENTS, n, counts.get("rejected", 0) + counts.get("orphan", 0))
 
 
-def _summary_rows(store: ParquetTables, obs: DataFrame) -> tuple[DataFrame, int]:
-    checked = checked_summary(obs).checkpoint()
-    contract_rejects = checked.where(~F.col("accepted")).count()
-    conformed = C.conform(checked.where("accepted"), C.SUMMARY_RULES).select(*SUMMARY_KEY, *SUMMARY_MEASURES)
-    cities = store.read(CITIES).select("city_id")
-    orphan_count = C.orphans(conformed, cities).count()
-    return conformed.join(cities, "city_id", "left_semi"), contract_rejects + orphan_count
+def _summary_rows(store: ParquetTables, obs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Accepted summary rows whose city is stored (materialised), their count, and refused rows."""
+    flagged = _placed(checked_summary(obs), store.read(CITIES)).checkpoint()
+    counts = _counts(flagged)
+    rows = C.conform(flagged.where(F.col("_status") == "placed"), C.SUMMARY_RULES).select(*SUMMARY_KEY, *SUMMARY_MEASURES)
+    return rows, counts.get("placed", 0), counts.get("rejected", 0) + counts.get("orphan", 0)
 
 
 def load_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     """Replace the stored summaries of the loaded days only; other days keep their rows."""
-    rows, rejected = _summary_rows(store, obs)
-    rows = rows.checkpoint()
-    n = rows.count()
+    rows, n, rejected = _summary_rows(store, obs)
     if n:
         keyed = C.with_surrogate_key(rows, "id", store.max_key(AGGREGATES, "id"))
         store.replace_partitions(AGGREGATES, keyed.withColumn("updated_at", F.lit(load_time).cast("timestamp")))
@@ -123,7 +140,7 @@ def load_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadRepor
 
 def upsert_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     """Merge summaries by (city_id, aggregate_date): existing keys keep their id, new keys get one."""
-    rows, rejected = _summary_rows(store, obs)
+    rows, _, rejected = _summary_rows(store, obs)
     stored = store.read(AGGREGATES)
     ids = stored.select(*SUMMARY_KEY, "id")
     merged = rows.join(ids, SUMMARY_KEY, "left").checkpoint()
@@ -140,8 +157,8 @@ def upsert_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadRep
 
 def rebuild_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     """Replace the whole summary table with this run's rows, keeping its declared types."""
-    rows, rejected = _summary_rows(store, obs)
-    rows = C.with_surrogate_key(rows.checkpoint(), "id", 0).withColumn("updated_at", F.lit(load_time).cast("timestamp"))
+    rows, _, rejected = _summary_rows(store, obs)
+    rows = C.with_surrogate_key(rows, "id", 0).withColumn("updated_at", F.lit(load_time).cast("timestamp"))
     store.create(AGGREGATES, rows)
     return LoadReport(AGGREGATES, rows.count(), rejected)
 
