@@ -64,6 +64,22 @@ def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_reporting_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regularly each city reports: the spacing of consecutive observations and how often it
+    exceeds three hours, a basis for choosing gap and lateness thresholds per city."""
+    obs = observations(spark, tables_dir).select("city_id", "timestamp", "date")
+    pairs = Q.with_previous(obs, [])
+    gap = (F.unix_seconds("timestamp") - F.unix_seconds("prev_timestamp")).cast("long")
+    per = pairs.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count(gap).alias("intervals"),
+        F.avg(gap).alias("mean_interval_seconds"),
+        F.max(gap).alias("max_interval_seconds"),
+        F.count(F.when(gap > 3 * 3600, 1)).alias("long_gaps"),
+    )
+    return per.withColumn("long_gap_share", F.try_divide(F.col("long_gaps"), F.col("intervals").cast("double")))
+
+
 def temperature_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive observations at most an hour apart whose temperatures differ by 5 degrees or more."""
     obs = observations(spark, tables_dir).select("city_id", "timestamp", "date", "temperature_celsius")
@@ -345,6 +361,14 @@ SELECT city_id, prev_ts AS gap_start, "timestamp" AS gap_end,
 FROM pairs WHERE epoch("timestamp") - epoch(prev_ts) > 10800
 """
 
+STATION_REPORTING_CADENCE_SQL = OBSERVATIONS_CTE + _PAIRS + """
+, g AS (SELECT city_id, CAST(epoch("timestamp") - epoch(prev_ts) AS BIGINT) AS gap FROM pairs)
+SELECT city_id, count(*) AS observations, count(gap) AS intervals, avg(gap) AS mean_interval_seconds,
+  max(gap) AS max_interval_seconds, count(*) FILTER (WHERE gap > 10800) AS long_gaps,
+  CASE WHEN count(gap) > 0 THEN (count(*) FILTER (WHERE gap > 10800)) / count(gap)::DOUBLE END AS long_gap_share
+FROM g GROUP BY city_id
+"""
+
 TEMPERATURE_SWINGS_SQL = OBSERVATIONS_CTE + _PAIRS + """
 SELECT city_id, prev_ts AS previous_time, "timestamp", prev_temp AS previous_temperature, temperature_celsius,
   temperature_celsius - prev_temp AS delta
