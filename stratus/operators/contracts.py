@@ -151,3 +151,19 @@ def with_surrogate_key(df: DataFrame, name: str, above: int) -> DataFrame:
     Materialise ``df`` first (``checkpoint``) when the keys must not change on recomputation.
     """
     return df.select((F.monotonically_increasing_id() + F.lit(above + 1)).alias(name), *df.columns)
+
+
+# Column defaults of the stored tables, used when a load omits the column.
+TABLE_DEFAULTS = {
+    "weather_measurements": {"rain_1h_mm": 0, "created_at": "load_time"},
+    "weather_daily_aggregates": {"total_rainfall": 0, "updated_at": "load_time"},
+}
+
+
+def apply_defaults(df: DataFrame, table: str, load_time) -> DataFrame:
+    """Supply the table's defaults for columns ``df`` omits; explicit nulls in present columns stay."""
+    missing = {}
+    for column, value in TABLE_DEFAULTS.get(table, {}).items():
+        if column not in df.columns:
+            missing[column] = F.lit(load_time).cast("timestamp") if value == "load_time" else F.lit(value)
+    return df.withColumns(missing) if missing else df

@@ -92,3 +92,11 @@ def test_surrogate_keys_are_unique_and_above_the_stored_maximum(spark, sf001):
     stats = keyed.agg(F.count("*").alias("n"), F.count_distinct("measurement_id").alias("d"),
                       F.min("measurement_id").alias("lo")).first()
     assert stats.n == stats.d and stats.lo > top
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    df = spark.createDataFrame([(1, None)], "city_id int, rain_1h_mm double")
+    out = C.apply_defaults(df, "weather_measurements", T).collect()[0]
+    assert out.rain_1h_mm is None and out.created_at is not None
+    out = C.apply_defaults(df.drop("rain_1h_mm"), "weather_measurements", T).collect()[0]
+    assert out.rain_1h_mm == 0
