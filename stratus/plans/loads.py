@@ -104,11 +104,13 @@ def load_facts(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     """Append accepted facts whose city is stored and whose (city_id, timestamp) is not yet stored.
 
     One pass flags every fact (rejected, orphan, already stored, new) and is materialised; the
-    stored-fact lookup joins on the day partition too, so only the loaded days are read.
+    stored-fact lookup reads only the day partitions being loaded (a list of calendar days, so
+    small), whatever the size of the stored history.
     """
     checked = checked_facts(obs)
     placed = _placed(checked, store.read(CITIES))
-    stored = store.read(MEASUREMENTS, with_layout=True).select(*FACT_KEY, "date", F.lit(True).alias("_stored"))
+    days = [r[0] for r in obs.select("date").distinct().collect()]
+    stored = store.read(MEASUREMENTS, with_layout=True, days=days).select(*FACT_KEY, "date", F.lit(True).alias("_stored"))
     flagged = placed.join(stored, [*FACT_KEY, "date"], "left").withColumn(
         "_status", F.when((F.col("_status") == "placed") & F.col("_stored").isNotNull(), "stored").otherwise(F.col("_status"))
     ).drop("_stored").checkpoint()

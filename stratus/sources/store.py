@@ -2,7 +2,7 @@
 
 Layouts are chosen for the daily load: facts are partitioned by the local day of their
 observation time, so checking which facts are already stored reads only the loaded days
-(dynamic partition pruning on the join); summaries are partitioned by ``aggregate_date``, so
+(an explicit filter on the loaded days); summaries are partitioned by ``aggregate_date``, so
 replacing a day is a dynamic partition overwrite that leaves every other day's files alone.
 Every write goes through Spark's commit protocol, so a failed write leaves no visible files.
 
@@ -24,6 +24,7 @@ AGGREGATES = "weather_daily_aggregates"
 
 SCHEMAS = {CITIES: CITIES_TABLE_SCHEMA, MEASUREMENTS: MEASUREMENTS_TABLE_SCHEMA, AGGREGATES: AGGREGATES_TABLE_SCHEMA}
 LAYOUT = {CITIES: None, MEASUREMENTS: "date", AGGREGATES: "aggregate_date"}
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 class ParquetTables:
@@ -41,9 +42,12 @@ class ParquetTables:
             return T.StructType(schema.fields + [T.StructField("date", T.StringType())])
         return schema
 
-    def read(self, name: str, with_layout: bool = False) -> DataFrame:
-        """A table with its declared column types; ``with_layout`` keeps the facts' ``date``."""
+    def read(self, name: str, with_layout: bool = False, days: list[str] | None = None) -> DataFrame:
+        """A table with its declared column types; ``with_layout`` keeps the facts' ``date``;
+        ``days`` reads only those day partitions of the facts."""
         df = self.spark.read.schema(self._layout_schema(name)).parquet(self.path(name))
+        if days is not None and name == MEASUREMENTS:
+            df = df.where(F.col("date").isin(days))
         cols = [f.name for f in SCHEMAS[name].fields] + (["date"] if with_layout and name == MEASUREMENTS else [])
         return df.select(*cols)
 
@@ -55,11 +59,14 @@ class ParquetTables:
         return out
 
     def _writer(self, name: str, df: DataFrame):
+        """Summaries are clustered by day (one file per day: a day holds one row per city); facts are
+        written as their tasks hold them, so a day's facts are spread over many tasks and files,
+        each capped at ``MAX_RECORDS_PER_FILE`` rows."""
         part = LAYOUT[name]
         data = self._with_layout(name, df)
-        if part:
+        if name == AGGREGATES:
             data = data.repartition(part)
-        w = data.write
+        w = data.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         return w.partitionBy(part) if part else w
 
     def create(self, name: str, df: DataFrame) -> None:
