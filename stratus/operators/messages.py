@@ -38,7 +38,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     return with_payload(messages, kept)
 
 
-def is_usable(decoded: DataFrame | None = None) -> Column:
+def is_usable() -> Column:
     """A decoded record can become an observation when its city id and observation time are set."""
     return F.col("id").isNotNull() & F.col("dt").isNotNull()
 

@@ -128,6 +128,18 @@ def city_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("variants") > 1)
 
 
+def city_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive local days in which a city was reported under one exact identity
+    (name and rounded position): the history the append-only city table cannot keep."""
+    cands = O.city_candidates(observations(spark, tables_dir), by_date=True).withColumn("_d", F.to_date("date"))
+    variant = ["city_id", "city_name", "latitude", "longitude"]
+    w = Window.partitionBy(*variant).orderBy("_d")
+    runs = cands.withColumn("_run", F.date_sub(F.col("_d"), F.row_number().over(w).cast("int")))
+    return runs.groupBy(*variant, "_run").agg(
+        F.min("_d").alias("first_date"), F.max("_d").alias("last_date"), F.count(F.lit(1)).cast("int").alias("days")
+    ).drop("_run")
+
+
 def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["city_id", "city_name", "timestamp", "temperature_celsius", "feels_like_celsius",
             "humidity_percent", "wind_speed_mps", "weather_condition", "weather_description"]
@@ -403,6 +415,15 @@ SELECT city_id, date, count(*) AS variants,
 FROM c GROUP BY city_id, date HAVING count(*) > 1
 """
 
+CITY_IDENTITY_HISTORY_SQL = OBSERVATIONS_CTE + """
+, c AS (SELECT DISTINCT CAST(date AS DATE) AS d, city_id, city_name, latitude, longitude FROM obs),
+r AS (
+  SELECT *, d - CAST(row_number() OVER (PARTITION BY city_id, city_name, latitude, longitude ORDER BY d) AS INTEGER) AS grp
+  FROM c)
+SELECT city_id, city_name, latitude, longitude, min(d) AS first_date, max(d) AS last_date, CAST(count(*) AS INTEGER) AS days
+FROM r GROUP BY city_id, city_name, latitude, longitude, grp
+"""
+
 CURRENT_CONDITIONS_SQL = OBSERVATIONS_CTE + """
 SELECT city_id, city_name, "timestamp", temperature_celsius, feels_like_celsius, humidity_percent,
   wind_speed_mps, weather_condition, weather_description

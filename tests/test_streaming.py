@@ -43,6 +43,7 @@ def test_dedup_across_batches_and_lateness(spark, scratch):
         _write_batch(spark, src, b)
     run = I.start_ingest(_stream(spark, src), lake, ckpt, trigger=ONCE)
     run.lake.awaitTermination()
+    assert I.rows_dropped_as_late(run.lake) == 2
     out = L.read_lake(spark, lake)
     keys = _keys(out)
     assert len(keys) == len(set(keys)), "a key was written twice"
