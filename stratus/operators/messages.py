@@ -75,9 +75,9 @@ def mark_late(records: DataFrame, lateness_seconds: int = 600, bucket_seconds: i
     Records are taken in arrival order (broker time, partition, offset); only usable ones (all,
     unless ``usable`` is given) count. For each, ``max_seen_dt`` is the largest ``dt`` among the
     usable records before it; a usable record is late when ``dt <= max_seen_dt - lateness``. The
-    running maximum is computed in two levels so no task ever holds the whole topic: one window
-    pass per arrival-time bucket gives the in-bucket running maximum and the bucket's maximum; a
-    prefix maximum over the small table of bucket maxima then carries earlier buckets in.
+    running maximum is computed in levels so no task ever holds the whole topic: one window pass
+    per arrival-time bucket gives the in-bucket running maximum and the bucket's maximum; prefix
+    maxima over the bucket maxima of each day, and over one row per day, carry earlier ones in.
     """
     ok = F.lit(True) if usable is None else usable
     bucket = F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * 1_000_000)).cast("long")
@@ -89,9 +89,14 @@ def mark_late(records: DataFrame, lateness_seconds: int = 600, bucket_seconds: i
         F.max("_dt").over(Window.partitionBy("_bucket")).alias("_bucket_max"),
         (F.row_number().over(ordered) == 1).alias("_first"),
     )
-    prior = windowed.where("_first").select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
+    per_day = 86400 // bucket_seconds
+    buckets = windowed.where("_first").select("_bucket", "_bucket_max", F.floor(F.col("_bucket") / per_day).alias("_day"))
+    days = buckets.groupBy("_day").agg(F.max("_bucket_max").alias("_day_max")).select(
+        "_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day")
+    )
+    in_day = Window.partitionBy("_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = buckets.join(days, "_day").select(
+        "_bucket", F.greatest(F.col("_before_day"), F.max("_bucket_max").over(in_day)).alias("_prior_max")
     )
     m = windowed.join(prior, "_bucket").withColumn("max_seen_dt", F.greatest(F.col("_prior_max"), F.col("_in_bucket")))
     late = F.coalesce(ok & (F.col("dt") <= F.col("max_seen_dt") - F.lit(lateness_seconds)), F.lit(False))
