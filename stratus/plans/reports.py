@@ -172,26 +172,39 @@ def city_position_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.withColumn("distance_km", d).where(F.col("distance_km") > 1)
 
 
+def _utc_day(c):
+    return F.floor(F.unix_seconds(c) / 86400).cast("long")
+
+
 def hourly_last_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An hourly series per city from its first to its last hour, the last known row carried forward.
 
-    The newest row of each (city, hour) comes from a grouped ``max_by``; the hour grid is generated
-    per city and the forward fill runs over it, a table sized by the calendar, not by row counts.
+    The newest row of each (city, hour) comes from a grouped ``max_by``. The forward fill runs per
+    (city, UTC day) over that day's 24 hours; the last known row before each day comes from a
+    table of one row per city and day, so no task holds a city's whole history.
     """
     obs = observations(spark, tables_dir).select("city_id", "timestamp", "temperature_celsius", "weather_condition")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
     per_hour = obs.groupBy("city_id", hour.alias("hour_start")).agg(
         F.max_by(F.struct("timestamp", "temperature_celsius", "weather_condition"), F.col("timestamp")).alias("_l")
-    )
+    ).withColumn("_day", _utc_day(F.col("hour_start")))
     span = per_hour.groupBy("city_id").agg(F.min("hour_start").alias("_a"), F.max("hour_start").alias("_b"))
     grid = span.select("city_id", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    filled = grid.join(per_hour, ["city_id", "hour_start"], "left").withColumn(
-        "_k",
-        F.last("_l", ignorenulls=True).over(
-            Window.partitionBy("city_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    grid = grid.withColumn("_day", _utc_day(F.col("hour_start")))
+    in_day = Window.partitionBy("city_id", "_day").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(per_hour, ["city_id", "_day", "hour_start"], "left").withColumn(
+        "_k", F.last("_l", ignorenulls=True).over(in_day)
+    )
+    days = span.select("city_id", F.explode(F.sequence(_utc_day(F.col("_a")), _utc_day(F.col("_b")))).alias("_day"))
+    day_last = per_hour.groupBy("city_id", "_day").agg(F.max_by("_l", "hour_start").alias("_dl"))
+    before = days.join(day_last, ["city_id", "_day"], "left").select(
+        "city_id", "_day",
+        F.last("_dl", ignorenulls=True).over(
+            Window.partitionBy("city_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_prev"),
     )
-    return filled.select(
+    known = filled.join(before, ["city_id", "_day"], "left").withColumn("_k", F.coalesce("_k", "_prev"))
+    return known.select(
         "city_id", "hour_start",
         F.col("_k.timestamp").alias("observed_at"),
         F.col("_k.temperature_celsius").alias("temperature_celsius"),
