@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 10000
 def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of arrival delay (broker time minus dt) per city."""
     usable = M.decode(messages(spark, tables_dir), keep=("broker_time",)).where(M.is_usable())
-    delay = (F.unix_micros("broker_time") / F.lit(1_000_000.0) - F.col("dt")).alias("delay")
+    delay = ((F.unix_micros("broker_time") - F.col("dt") * 1_000_000) / F.lit(1_000_000.0)).alias("delay")
     q = usable.select(F.col("id").alias("city_id"), delay).groupBy("city_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
