@@ -86,18 +86,39 @@ class ParquetTables:
 
 
 class JdbcTables:
-    """The served tables in a database over JDBC: appends through Spark's JDBC writer, and the
-    day replacement as one DELETE on a driver-side connection followed by an append."""
+    """The served tables in a database over JDBC: appends through Spark's JDBC writer, the day
+    replacement as one DELETE on a driver-side connection followed by an append, and a rebuild as a
+    truncate that keeps the table's declared types, keys and defaults. Generated keys are left to
+    the database."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict, batch_size: int = 10000):
-        self.spark, self.url, self.properties, self.batch_size = spark, url, dict(properties), batch_size
+    def __init__(self, spark: SparkSession, url: str, properties: dict, batch_size: int = 10000,
+                 tz: str = DEFAULT_TZ):
+        self.spark, self.url, self.properties, self.batch_size, self.tz = spark, url, dict(properties), batch_size, tz
 
-    def read(self, name: str, with_layout: bool = False) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=self.properties)
+    def read(self, name: str, with_layout: bool = False, days: list[str] | None = None) -> DataFrame:
+        """A whole table; for facts, ``days`` becomes a time range the database filters."""
+        df = self.spark.read.jdbc(self.url, name, properties=self.properties)
+        if name == MEASUREMENTS and (with_layout or days is not None):
+            if days is not None:
+                lo = F.to_utc_timestamp(F.lit(min(days)).cast("timestamp_ntz"), self.tz)
+                hi = F.to_utc_timestamp(F.date_add(F.lit(max(days)).cast("date"), 1).cast("timestamp_ntz"), self.tz)
+                df = df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+            df = df.withColumn("date", local_date_of("timestamp", self.tz))
+            if days is not None:
+                df = df.where(F.col("date").isin(days))
+        return df
+
+    def _columns(self, name: str) -> list[str]:
+        return [f.name for f in SCHEMAS[name].fields if f.name not in ("id", "measurement_id")]
 
     def append(self, name: str, df: DataFrame) -> None:
-        cols = [f.name for f in SCHEMAS[name].fields if f.name not in ("id", "measurement_id")]
-        df.select(*cols).write.option("batchsize", self.batch_size).jdbc(self.url, name, "append", self.properties)
+        df.select(*self._columns(name)).write.option("batchsize", self.batch_size).jdbc(
+            self.url, name, "append", self.properties)
+
+    def create(self, name: str, df: DataFrame) -> None:
+        """Empty the table, keeping its definition, then append ``df``."""
+        df.select(*self._columns(name)).write.option("truncate", "true").option("batchsize", self.batch_size).jdbc(
+            self.url, name, "overwrite", self.properties)
 
     def delete_days(self, name: str, column: str, days: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
