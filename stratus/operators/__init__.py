@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators of the observation pipeline; batch and streaming input alike."""

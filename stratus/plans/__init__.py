@@ -1,0 +1 @@
+"""The named jobs: each takes a session and the folder of stored tables and returns a DataFrame."""
