@@ -283,6 +283,27 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "date string, facts_written bigint, summary_rows bigint")
 
 
+def fact_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day, what loading the topic's facts would do against the stored tables: facts
+    refused by the contract, orphans (city neither stored nor added by the city load), facts
+    already stored, and new facts. Reads only; nothing is written."""
+    obs = observations(spark, tables_dir)
+    stored_cities = read_snapshot(spark, tables_dir, "served_cities").select("city_id")
+    added, _ = city_rows_to_add(obs, stored_cities)
+    placed = _placed(checked_facts(obs), stored_cities.unionByName(added.select("city_id")))
+    keys = read_snapshot(spark, tables_dir, "served_measurements").groupBy(*FACT_KEY).agg(F.lit(True).alias("_stored"))
+    status = F.when((F.col("_status") == "placed") & F.col("_stored").isNotNull(), "stored").when(
+        F.col("_status") == "placed", "new").otherwise(F.col("_status"))
+    flagged = placed.join(keys, FACT_KEY, "left").withColumn("_s", status)
+    return flagged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count(F.when(F.col("_s") == "rejected", 1)).alias("rejected"),
+        F.count(F.when(F.col("_s") == "orphan", 1)).alias("orphans"),
+        F.count(F.when(F.col("_s") == "stored", 1)).alias("already_stored"),
+        F.count(F.when(F.col("_s") == "new", 1)).alias("new_facts"),
+    )
+
+
 def reconcile_served_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic facts against stored facts, key by key: only in one side, differing, or the same."""
     topic = conformed_facts(observations(spark, tables_dir)).drop("date")
@@ -460,6 +481,23 @@ SELECT coalesce(t.city_id, s.city_id) AS city_id, coalesce(t."timestamp", s."tim
 FROM conformed t FULL OUTER JOIN served s ON t.city_id = s.city_id AND t."timestamp" = s."timestamp"
 """
 
+FACT_LOAD_AUDIT_SQL = (
+    _CHECKED_FACTS
+    + "".join(_NEW_CITY_ROWS.split(OBSERVATIONS_CTE, 1)[1:])
+    + """, keys AS (SELECT DISTINCT city_id, "timestamp" FROM served_measurements),
+flagged AS (
+  SELECT c.date,
+    CASE WHEN len(c.reasons) > 0 THEN 'rejected'
+         WHEN c.city_id NOT IN (SELECT city_id FROM served_cities) AND c.city_id NOT IN (SELECT city_id FROM added) THEN 'orphan'
+         WHEN k.city_id IS NOT NULL THEN 'stored' ELSE 'new' END AS s
+  FROM checked c LEFT JOIN keys k ON c.city_id = k.city_id AND c."timestamp" = k."timestamp")
+SELECT date, count(*) AS facts, count(*) FILTER (WHERE s = 'rejected') AS rejected,
+  count(*) FILTER (WHERE s = 'orphan') AS orphans, count(*) FILTER (WHERE s = 'stored') AS already_stored,
+  count(*) FILTER (WHERE s = 'new') AS new_facts
+FROM flagged GROUP BY date
+"""
+)
+
 DUPLICATE_SERVED_FACTS_SQL = """
 SELECT city_id, "timestamp", count(*) AS copies, list_sort(list(measurement_id)) AS measurement_ids
 FROM served_measurements GROUP BY city_id, "timestamp" HAVING count(*) > 1
