@@ -96,3 +96,26 @@ def test_accepted_plus_rejected_is_everything(spark, data):
     n = checked.count()
     assert checked.where("accepted").count() + checked.where("not accepted").count() == n
     assert checked.where("not accepted and size(reasons) = 0").count() == 0
+
+
+arrivals = st.lists(
+    st.tuples(st.integers(0, 3 * 86400), st.integers(0, 2), st.integers(-7200, 7200)),  # arrival s, partition, dt offset
+    min_size=1, max_size=40,
+)
+
+
+@SETTINGS
+@given(data=arrivals)
+def test_lateness_matches_a_running_maximum(spark, data):
+    from stratus.operators import messages as M
+
+    rows = [(BASE + dt.timedelta(seconds=a), p, i, 1_772_300_000 + a + off) for i, (a, p, off) in enumerate(data)]
+    df = spark.createDataFrame(rows, "broker_time timestamp, partition int, offset long, dt long")
+    got = {r.offset: (r.is_late, r.lag_seconds if r.is_late else None)
+           for r in M.mark_late(df, 600, bucket_seconds=3600).collect()}
+    expected, best = {}, None
+    for b, p, o, d in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        late = best is not None and d <= best - 600
+        expected[o] = (late, best - d if late else None)
+        best = d if best is None else max(best, d)
+    assert got == expected
