@@ -119,3 +119,14 @@ def test_lateness_matches_a_running_maximum(spark, data):
         expected[o] = (late, best - d if late else None)
         best = d if best is None else max(best, d)
     assert got == expected
+
+
+@SETTINGS
+@given(data=rows)
+def test_trailing_day_sum_matches_brute_force(spark, data):
+    obs = O.fill_defaults(O.deduplicate(_frame(spark, data))).select("city_id", "timestamp", "wind_speed_mps")
+    got = {(r.city_id, r.timestamp): r.n for r in Q.trailing(obs, {"n": F.count(F.lit(1))}, 86399, 0).collect()}
+    pts = [(r.city_id, r.timestamp) for r in obs.collect()]
+    for city, ts in pts:
+        brute = sum(1 for c, t in pts if c == city and ts - dt.timedelta(seconds=86399) <= t <= ts)
+        assert got[(city, ts)] == brute
