@@ -110,3 +110,19 @@ def test_current_conditions_keep_the_newest_row(spark, scratch):
     V.start_current_conditions(I.observation_stream(_stream(spark, src)), table, ckpt, ONCE).awaitTermination()
     got = {r.city_id: r.city_name for r in table.read(spark).collect()}
     assert got == {1: "new", 2: "Hue"}
+
+
+def test_current_conditions_batch_retry_is_idempotent(spark, scratch):
+    from stratus.streaming.views import CURRENT_COLUMNS
+
+    table = V.CurrentConditionsTable(os.path.join(scratch, "table"))
+    schema = ("city_id int, city_name string, timestamp timestamp, temperature_celsius double, "
+              "feels_like_celsius double, humidity_percent int, wind_speed_mps double, "
+              "weather_condition string, weather_description string")
+    first = spark.createDataFrame([(1, "a", T0, 1.0, 1.0, 1, 1.0, "Rain", "r")], schema)
+    older = spark.createDataFrame([(1, "b", T0 - dt.timedelta(hours=1), 2.0, 2.0, 2, 2.0, "Clear", "c")], schema)
+    table.upsert(first, 0)
+    table.upsert(older, 1)
+    table.upsert(older, 1)
+    rows = table.read(spark).select(*CURRENT_COLUMNS).collect()
+    assert [(r.city_id, r.city_name) for r in rows] == [(1, "a")]
