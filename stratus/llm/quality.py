@@ -56,11 +56,13 @@ def repeated_words(found: Column) -> Column:
 
 
 def statistics(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
-    """The column ``carried`` and counts over the whole text of every row; null text counts as empty."""
+    """The column ``carried`` and counts over the whole text of every row; null text counts as empty.
+
+    The counts come out of a generator, so that a filter on them doesn't compute them a second time.
+    """
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     split = docs.select(carried, text_of().alias("text")).select(carried, "text", words(F.col("text")).alias("words"), lines.alias("lines"))
-    return split.select(
-        carried,
+    counts = F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -69,6 +71,7 @@ def statistics(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
+    return split.select(carried, F.inline(F.array(counts)))
 
 
 @dataclass(frozen=True)
