@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,26 +30,28 @@ PRIOR_WEIGHT = 200.0
 FREQUENT_WORDS = 1 << 17
 #: Workers count so many words at a time.
 WORDS_AT_ONCE = 1 << 21
+#: They hash and score so many texts at a time.
+TEXTS_AT_ONCE = 1000
+
+#: The hash of a text's end.
+END = np.uint64(xxhash.xxh64_intdigest(b""))
 
 COUNTED = "kind int, part int, hashes binary, counts binary"
 MERGED = "kind int, part int, hashes binary, counts binary, total long, levels array<long>"
 
 
-class Hashes(dict):
-    """XXH64 of words, remembered for up to a million of them."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def hashed_tokens(text: bytes | None, known: Hashes) -> np.ndarray:
-    """Hashes of a text's lower-cased words and of its end, which is the empty word."""
-    words = (text or b"").lower().split()
-    words.append(b"")
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """XXH64 of all lower-cased words of some texts, the empty word at the end of each, and where texts end."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten().dictionary_encode()
+    distinct = map(xxhash.xxh64_digest, words.dictionary.cast(pa.binary()).to_pylist())
+    hashes = np.frombuffer(b"".join(distinct), ">u8").astype(np.uint64)[words.indices.to_numpy()]
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    owner, hashes = owner[hashes != END], hashes[hashes != END]  # blanks at either side leave empty words
+    ends = np.cumsum(np.bincount(owner, minlength=len(texts)) + 1)
+    tokens = np.full(ends[-1], END)
+    tokens[np.arange(len(hashes)) + owner] = hashes
+    return tokens, ends
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -65,9 +68,6 @@ def pairs(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-END = np.uint64(xxhash.xxh64_intdigest(b""))
-
-
 def parts_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Which of equal ranges of hashes each one falls in; it rises with the hash."""
     return ((hashes >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
@@ -77,9 +77,10 @@ def counted(texts: DataFrame, parts: int) -> DataFrame:
     """Partial counts of words and pairs, as sorted arrays by range of hashes."""
     target = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 
-    def batch(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(gathered)
-        ends = np.cumsum([len(g) for g in gathered])
+    def batch(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        tokens = np.concatenate([t for t, _ in gathered])
+        before = np.cumsum([0] + [len(t) for t, _ in gathered])
+        ends = np.concatenate([e + n for (_, e), n in zip(gathered, before)])
         rows = []
         for kind, values in ((WORDS, tokens), (PAIRS, pairs(tokens, ends))):
             hashes, counts = np.unique(values, return_counts=True)
@@ -90,18 +91,18 @@ def counted(texts: DataFrame, parts: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gathered, size = Hashes(), [], 0
+        gathered, size = [], 0
         for some in batches:
-            for text in some.column(0):
-                gathered.append(hashed_tokens(text.as_py(), known))
-                size += len(gathered[-1])
+            for start in range(0, some.num_rows, TEXTS_AT_ONCE):
+                gathered.append(hashed_tokens(some.column(0).slice(start, TEXTS_AT_ONCE)))
+                size += len(gathered[-1][0])
                 if size >= WORDS_AT_ONCE:
                     yield batch(gathered)
                     gathered, size = [], 0
         if gathered:
             yield batch(gathered)
 
-    return texts.select(F.col("text").cast("binary")).mapInArrow(run, COUNTED)
+    return texts.select("text").mapInArrow(run, COUNTED)
 
 
 def merged(counts: DataFrame) -> DataFrame:
@@ -149,13 +150,10 @@ def first_levels(reached: dict[int, list[int]], most_bytes: int) -> dict[int, in
     return first
 
 
-def places(hashes: np.ndarray, level: int | np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits that stand for hashes at a level, in a filter of so many bits."""
-    step = mixed(hashes + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    jump = mixed(step) | np.uint64(1)
-    for _ in range(PROBES):
-        yield step % bits
-        step = step + jump
+def places(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
+    """The bit that stands for each hash at a level and probe, in a filter of so many (below 2^32) bits."""
+    salt = np.uint64((0x9E3779B97F4A7C15 * (PROBES * level + probe + 1)) % (1 << 64))
+    return ((mixed(hashes ^ salt) >> np.uint64(32)) * bits) >> np.uint64(32)
 
 
 def filter_parts(counts: DataFrame, first: dict[int, int]) -> DataFrame:
@@ -168,8 +166,8 @@ def filter_parts(counts: DataFrame, first: dict[int, int]) -> DataFrame:
             entries = int(np.maximum(level - first[k] + 1, 0).sum())
             bits = np.zeros(max(1, entries * ENTRY_BITS // 8) * 8, np.uint8)
             for n in range(first[k], int(level.max(initial=0)) + 1):
-                for place in places(h[level >= n], n, np.uint64(len(bits))):
-                    bits[place] = 1
+                for probe in range(PROBES):
+                    bits[places(h[level >= n], n, probe, np.uint64(len(bits)))] = 1
             out.append(np.packbits(bits, bitorder="little").tobytes())
         return {"kind": kind, "part": part, "bits": out}
 
@@ -195,16 +193,12 @@ class FrequencyFilter:
     def counts(self, hashes: np.ndarray, kind: int) -> np.ndarray:
         part = parts_of(hashes, self.parts).astype(np.int64)
         start, size = self.start[kind][part], self.size[kind][part]
-        levels = np.zeros(len(hashes), np.int64)
-        open_ = np.arange(len(hashes))
+        levels, open_ = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         for level in range(self.first[kind], LEVELS + 1):
-            for k in range(PROBES):
-                if k == 0:
-                    probes = places(hashes[open_], level, size[open_])
-                    there = np.ones(len(open_), bool)
-                place = next(probes)
-                there &= (self.bits[start[open_] + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            open_ = open_[there]
+            for probe in range(PROBES):
+                place = places(hashes, level, probe, size)
+                there = np.flatnonzero((self.bits[start + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                hashes, start, size, open_ = hashes[there], start[there], size[there], open_[there]
             if not len(open_):
                 break
             levels[open_] = level
@@ -218,17 +212,29 @@ class Model:
         self.frequencies, self.frequent, self.frequent_counts = frequencies, frequent, frequent_counts
         self.tokens, self.distinct = tokens, distinct
 
-    def log_probabilities(self, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it, in texts that end at ``ends``."""
-        known, which = np.unique(tokens, return_inverse=True)
-        alone = self.frequencies.counts(known, WORDS)[which]
+    def log_probabilities(self, known: np.ndarray, which: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it, in texts that end at ``ends``.
+
+        The tokens are ``known[which]``, with each hash once in ``known``.
+        """
+        alone, tokens = self.frequencies.counts(known, WORDS)[which], known[which]
         before = np.empty_like(alone)
         before[1:] = alone[:-1]
         before[np.concatenate(([0], ends[:-1]))] = self.frequencies.counts(np.array([END]), WORDS)[0]
-        together = np.minimum(self.frequencies.counts(pairs(tokens, ends), PAIRS), np.minimum(alone, before))
+        least = np.minimum(alone, before)
+        together, repeated = np.zeros(len(tokens)), np.flatnonzero(least > 1)
+        together[repeated] = np.minimum(self.frequencies.counts(pairs(tokens, ends)[repeated], PAIRS), least[repeated])
         word = (alone + 1) / (self.tokens + self.distinct + 1)
         return np.log10((together + PRIOR_WEIGHT * word) / (before + PRIOR_WEIGHT))
 
+    def frequent_logs(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes belong to frequent words, and log10 of their exact count plus one (else 0)."""
+        if not len(self.frequent):
+            return np.zeros(len(known), bool), np.zeros(len(known))
+        at = np.minimum(np.searchsorted(self.frequent, known.view(np.int64)), len(self.frequent) - 1)
+        there = self.frequent[at] == known.view(np.int64)
+        return there, np.where(there, np.log10(self.frequent_counts[at] + 1), 0.0)
+
 
 def word_counts(counts: DataFrame) -> DataFrame:
     """``hash`` and ``count`` of every training word."""
@@ -266,30 +272,26 @@ def scored(docs: DataFrame, model: Model, by_word: DataFrame) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(gathered: list[np.ndarray]) -> dict:
+    def score(texts: pa.Array) -> dict:
         model = shared.value
-        tokens, sizes = np.concatenate(gathered), np.array([len(g) for g in gathered])
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        signed = tokens.view(np.int64)
-        at = np.minimum(np.searchsorted(model.frequent, signed), max(len(model.frequent) - 1, 0))
-        frequent = model.frequent[at] == signed if len(model.frequent) else np.zeros(len(tokens), bool)
-        logs = np.where(frequent, np.log10(model.frequent_counts[at] + 1), 0.0) if len(model.frequent) else np.zeros(len(tokens))
+        tokens, ends = hashed_tokens(texts)
+        starts = np.concatenate(([0], ends[:-1]))
+        known, which = np.unique(tokens, return_inverse=True)
+        there, logs = model.frequent_logs(known)
+        frequent, signed = there[which], tokens.view(np.int64)
         return {
-            "n_tokens": sizes,
+            "n_tokens": ends - starts,
             "n_known": np.add.reduceat(frequent.astype(np.int64), starts),
-            "known_log": np.add.reduceat(logs, starts),
-            "score": np.add.reduceat(model.log_probabilities(tokens, ends), starts),
+            "known_log": np.add.reduceat(logs[which], starts),
+            "score": np.add.reduceat(model.log_probabilities(known, which, ends), starts),
             "rare": [signed[a:b][~frequent[a:b]] for a, b in zip(starts, ends)],
         }
 
-    known = Hashes()
-
     def rows(doc_id, row, text):
-        return {"doc_id": doc_id, "row": row, **score([hashed_tokens(t, known) for t in text])}
+        return {"doc_id": doc_id, "row": row, **score(pa.array(text, pa.string()))}
 
-    numbered = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary"))
-    found = stored(map_batches(numbered, rows, SCORED, 500), "scores")
+    numbered = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    found = stored(map_batches(numbered, rows, SCORED, TEXTS_AT_ONCE), "scores")
     rare = found.select("row", F.explode("rare").alias("hash")).join(by_word, "hash")
     added = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_log"))
     base = F.col("known_log") + F.coalesce("more_log", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
