@@ -5,8 +5,6 @@ from stratus.functions.columns import (
     as_text,
     as_valid_text,
     encode_payload,
-    exact_mean,
-    exact_sum,
     from_epoch,
     haversine_km,
     ingest_stamp,
@@ -31,8 +29,6 @@ __all__ = [
     "as_text",
     "as_valid_text",
     "encode_payload",
-    "exact_mean",
-    "exact_sum",
     "from_epoch",
     "haversine_km",
     "ingest_stamp",

@@ -126,21 +126,6 @@ def encode_payload(record) -> Column:
     return F.to_json(_col(record), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def exact_sum(x, scale: int = 4) -> Column:
-    """Sum of values carrying at most ``scale`` decimals, computed exactly in scaled 64-bit integers.
-
-    Plain double sums depend on the order partitions are combined in; scaled integers make the
-    result the same on any cluster layout and equal to a decimal sum cast to double.
-    """
-    factor = float(10**scale)
-    return F.sum(F.round(_col(x) * F.lit(factor)).cast("long")) / F.lit(factor)
-
-
-def exact_mean(x, scale: int = 4) -> Column:
-    """Mean over non-null values, from :func:`exact_sum`; null for an all-null group."""
-    return exact_sum(x, scale) / F.count(_col(x))
-
-
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0) -> Column:
     """Great-circle distance on a sphere, in kilometres."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

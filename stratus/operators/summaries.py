@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import DEFAULT_TZ, exact_mean, exact_sum, local_hour_of
+from stratus.functions import DEFAULT_TZ, local_hour_of
 
 
 def daily_summary(obs: DataFrame) -> DataFrame:
@@ -14,7 +14,6 @@ def daily_summary(obs: DataFrame) -> DataFrame:
     Averages are plain per-sample means (not time-weighted), nulls skipped. Temperatures are
     whole degrees before averaging, and ``total_rainfall`` adds the hourly reading once per
     sample, so several samples an hour count it again; both as the pipeline has always done.
-    Wind and rain, which carry decimals, are summed exactly so results do not depend on layout.
     """
     return obs.groupBy("city_id", F.to_date("date").alias("aggregate_date")).agg(
         F.avg("temperature_celsius").alias("avg_temperature"),
@@ -29,11 +28,11 @@ def daily_summary(obs: DataFrame) -> DataFrame:
         F.avg("humidity_percent").alias("avg_humidity"),
         F.max("humidity_percent").alias("max_humidity"),
         F.min("humidity_percent").alias("min_humidity"),
-        exact_mean("wind_speed_mps").alias("avg_wind_speed"),
+        F.avg("wind_speed_mps").alias("avg_wind_speed"),
         F.max("wind_speed_mps").alias("max_wind_speed"),
         F.min("wind_speed_mps").alias("min_wind_speed"),
         F.max("wind_gust_mps").alias("max_wind_gust"),
-        exact_sum("rain_1h_mm").alias("total_rainfall"),
+        F.sum("rain_1h_mm").alias("total_rainfall"),
         F.count(F.lit(1)).alias("measurement_count"),
     )
 
@@ -64,14 +63,14 @@ def monthly_city_climate(obs: DataFrame) -> DataFrame:
         F.count("temperature_celsius").alias("_tn"),
         F.min("temperature_celsius").alias("_tmin"),
         F.max("temperature_celsius").alias("_tmax"),
-        F.sum(F.round(F.col("rain_1h_mm") * 10000).cast("long")).alias("_rain"),
+        F.sum("rain_1h_mm").alias("_rain"),
     )
     return daily.groupBy("city_id", F.substring("date", 1, 7).alias("month")).agg(
         F.sum("_n").alias("observations"),
         (F.sum("_tsum") / F.sum("_tn")).alias("avg_temperature"),
         F.min("_tmin").alias("min_temperature"),
         F.max("_tmax").alias("max_temperature"),
-        (F.sum("_rain") / F.lit(10000.0)).alias("total_rainfall"),
+        F.sum("_rain").alias("total_rainfall"),
         F.count(F.lit(1)).alias("days_observed"),
         F.count(F.when(F.col("_rain") > 0, 1)).alias("rainy_days"),
     )

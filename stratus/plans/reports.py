@@ -14,7 +14,7 @@ from stratus.functions import haversine_km
 from stratus.operators import observations as O
 from stratus.operators import sequences as Q
 from stratus.operators import summaries as S
-from stratus.plans.sql_common import OBSERVATIONS_CTE, daily_summary_select, exact_sum_sql, local_hour_sql
+from stratus.plans.sql_common import OBSERVATIONS_CTE, daily_summary_select, local_hour_sql
 from stratus.plans.topic import observations
 from stratus.sources.tables import read_snapshot
 
@@ -95,11 +95,9 @@ def temperature_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_24h_rainfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rain summed over each observation's preceding 24 hours, the observation included."""
-    obs = observations(spark, tables_dir).select(
-        "city_id", "timestamp", F.round(F.col("rain_1h_mm") * 10000).cast("long").alias("_r")
-    )
-    out = Q.trailing(obs, {"_rain": F.sum("_r"), "rows_24h": F.count(F.lit(1))}, 86399, 0)
-    return out.select("city_id", "timestamp", (F.col("_rain") / F.lit(10000.0)).alias("rain_24h"), "rows_24h")
+    obs = observations(spark, tables_dir).select("city_id", "timestamp", "rain_1h_mm")
+    out = Q.trailing(obs, {"rain_24h": F.sum("rain_1h_mm"), "rows_24h": F.count(F.lit(1))}, 86399, 0)
+    return out.select("city_id", "timestamp", "rain_24h", "rows_24h")
 
 
 def pressure_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +147,7 @@ def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silent_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_snapshot(spark, tables_dir, "served_cities")
-    seen = observations(spark, tables_dir).select("city_id")
+    seen = observations(spark, tables_dir).select("city_id").distinct()
     return stored.join(seen, "city_id", "left_anti")
 
 
@@ -235,7 +233,7 @@ def wet_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("aggregate_date").alias("start_date"),
         F.max("aggregate_date").alias("end_date"),
         F.count(F.lit(1)).cast("int").alias("days"),
-        (F.sum(F.round(F.col("total_rainfall") * 10000).cast("long")) / F.lit(10000.0)).alias("rainfall"),
+        F.sum("total_rainfall").alias("rainfall"),
     ).drop("_run")
 
 
@@ -321,11 +319,11 @@ MONTHLY_CITY_CLIMATE_SQL = OBSERVATIONS_CTE + f"""
 , d AS (
   SELECT city_id, date, count(*) AS n, sum(temperature_celsius) AS ts, count(temperature_celsius) AS tn,
     min(temperature_celsius) AS tmin, max(temperature_celsius) AS tmax,
-    sum(CAST(round(rain_1h_mm * 10000) AS BIGINT)) AS r
+    sum(rain_1h_mm) AS r
   FROM obs GROUP BY city_id, date)
 SELECT city_id, substr(date, 1, 7) AS month, sum(n) AS observations, sum(ts) / sum(tn) AS avg_temperature,
   min(tmin) AS min_temperature, max(tmax) AS max_temperature,
-  CAST(sum(r) AS DOUBLE) / 10000.0::DOUBLE AS total_rainfall, count(*) AS days_observed,
+  sum(r) AS total_rainfall, count(*) AS days_observed,
   count(*) FILTER (WHERE r > 0) AS rainy_days
 FROM d GROUP BY 1, 2
 """
@@ -402,7 +400,7 @@ FROM pairs WHERE epoch("timestamp") - epoch(prev_ts) <= 3600 AND abs(temperature
 
 ROLLING_24H_RAINFALL_SQL = OBSERVATIONS_CTE + """
 SELECT city_id, "timestamp",
-  CAST(sum(CAST(round(rain_1h_mm * 10000) AS BIGINT)) OVER w AS DOUBLE) / 10000.0::DOUBLE AS rain_24h,
+  sum(rain_1h_mm) OVER w AS rain_24h,
   count(*) OVER w AS rows_24h
 FROM obs WINDOW w AS (PARTITION BY city_id ORDER BY epoch("timestamp")::BIGINT RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW)
 """
@@ -491,6 +489,6 @@ WET_SPELLS_SQL = OBSERVATIONS_CTE + _SUMMARY + """
     aggregate_date - CAST(row_number() OVER (PARTITION BY city_id ORDER BY aggregate_date) AS INTEGER) AS grp
   FROM summary WHERE total_rainfall > 0)
 SELECT city_id, min(aggregate_date) AS start_date, max(aggregate_date) AS end_date,
-  CAST(count(*) AS INTEGER) AS days, """ + exact_sum_sql("total_rainfall") + """ AS rainfall
+  CAST(count(*) AS INTEGER) AS days, sum(total_rainfall) AS rainfall
 FROM r GROUP BY city_id, grp
 """

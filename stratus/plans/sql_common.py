@@ -67,18 +67,6 @@ def local_hour_sql(epoch_seconds: str, offset_seconds: int = 25200) -> str:
     return f"CAST(hour(make_timestamp(({epoch_seconds} + {offset_seconds}) * 1000000)) AS INTEGER)"
 
 
-def scaled(expr: str, scale: int = 4) -> str:
-    return f"CAST(round({expr} * {10**scale}) AS BIGINT)"
-
-
-def exact_sum_sql(expr: str, scale: int = 4) -> str:
-    return f"(CAST(sum({scaled(expr, scale)}) AS DOUBLE) / CAST({10**scale} AS DOUBLE))"
-
-
-def exact_mean_sql(expr: str, scale: int = 4) -> str:
-    return f"({exact_sum_sql(expr, scale)} / count({expr}))"
-
-
 # Every record, its text and its JSON object (null unless the value is a JSON object).
 RECORDS_CTE = """
 rec AS (
@@ -213,9 +201,9 @@ SELECT city_id, CAST(date AS DATE) AS aggregate_date,
   min(feels_like_celsius) AS min_feels_like,
   avg(pressure_hpa) AS avg_pressure, max(pressure_hpa) AS max_pressure, min(pressure_hpa) AS min_pressure,
   avg(humidity_percent) AS avg_humidity, max(humidity_percent) AS max_humidity, min(humidity_percent) AS min_humidity,
-  {exact_mean_sql('wind_speed_mps')} AS avg_wind_speed, max(wind_speed_mps) AS max_wind_speed,
+  avg(wind_speed_mps) AS avg_wind_speed, max(wind_speed_mps) AS max_wind_speed,
   min(wind_speed_mps) AS min_wind_speed,
-  max(wind_gust_mps) AS max_wind_gust, {exact_sum_sql('rain_1h_mm')} AS total_rainfall,
+  max(wind_gust_mps) AS max_wind_gust, sum(rain_1h_mm) AS total_rainfall,
   count(*) AS measurement_count
 FROM {source} GROUP BY city_id, date
 """

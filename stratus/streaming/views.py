@@ -17,11 +17,11 @@ def hourly_windows(obs: DataFrame) -> DataFrame:
     w = obs.groupBy(F.window("timestamp", "1 hour").alias("w"), "city_id").agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg("temperature_celsius").alias("avg_temperature"),
-        F.sum(F.round(F.col("rain_1h_mm") * 10000).cast("long")).alias("_rain"),
+        F.sum("rain_1h_mm").alias("total_rainfall"),
     )
     return w.select(
         "city_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "observations",
-        "avg_temperature", (F.col("_rain") / F.lit(10000.0)).alias("total_rainfall"),
+        "avg_temperature", "total_rainfall",
     )
 
 
