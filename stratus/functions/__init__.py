@@ -4,10 +4,10 @@ from stratus.functions.columns import (
     DEFAULT_TZ,
     as_text,
     as_valid_text,
-    encode_payload,
     from_epoch,
     haversine_km,
     ingest_stamp,
+    is_json_object,
     kelvin_to_celsius,
     local_date,
     local_date_of,
@@ -16,22 +16,22 @@ from stratus.functions.columns import (
     local_wallclock,
     observation_url,
     offset_hours,
-    parse_payload,
     parsed_payload,
-    whole_object,
+    payload_field,
     place_url,
     primary_condition,
     round_coordinate,
+    whole_object,
 )
 
 __all__ = [
     "DEFAULT_TZ",
     "as_text",
     "as_valid_text",
-    "encode_payload",
     "from_epoch",
     "haversine_km",
     "ingest_stamp",
+    "is_json_object",
     "kelvin_to_celsius",
     "local_date",
     "local_date_of",
@@ -40,10 +40,10 @@ __all__ = [
     "local_wallclock",
     "observation_url",
     "offset_hours",
-    "parse_payload",
     "parsed_payload",
-    "whole_object",
+    "payload_field",
     "place_url",
     "primary_condition",
     "round_coordinate",
+    "whole_object",
 ]

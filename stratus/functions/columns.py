@@ -33,30 +33,68 @@ def as_valid_text(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """``kind`` with variants for strings: the parser would turn a number into text where it expects a string."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+_CORRUPT = T.StructField("_corrupt_record", T.StringType())
+_PARSE_SCHEMA = T.StructType(_with_variants(PAYLOAD_SCHEMA).fields + [_CORRUPT])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_payload(text) -> Column:
     """One permissive parse against the payload schema plus ``_corrupt_record``, the raw text of
     any record the parser could not read cleanly (a mistyped field, or text that is not JSON).
 
-    A field whose JSON type does not fit its column is null on its own.
+    A field whose JSON type does not fit its column is null on its own. Text fields are variants,
+    which :func:`payload_field` turns into strings.
     """
     return F.from_json(_col(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def whole_object(corrupt, text) -> Column:
-    """Whether parsed text was a whole JSON object: clean records are; a flagged record is checked
-    again (truncated text, arrays and plain words are not whole objects)."""
-    return _col(corrupt).isNull() | F.json_object_keys(_col(text)).isNotNull()
+def payload_field(value, kind: T.DataType) -> Column:
+    """A field of :func:`parsed_payload` in its declared type; text that was not a JSON string is null."""
+    value = _col(value)
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: payload_field(x, kind.elementType))
+    if isinstance(kind, T.StructType) and _with_variants(kind) != kind:
+        return F.when(value.isNotNull(), F.struct(*[payload_field(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    return value
+
+
+def one_value(text) -> Column:
+    """Whether JSON text holds one value with nothing after it.
+
+    Parsers stop at the end of the first value, so the text is read as the first element of an array
+    whose second element is the text's own hash: anything after the value takes the hash's place.
+    """
+    own_hash = F.xxhash64(_col(text)).cast("string")
+    array = F.concat(F.lit("["), _col(text), F.lit(","), own_hash, F.lit("]"))
+    return F.coalesce(F.get_json_object(array, "$[1]") == own_hash, F.lit(False))
 
 
-def parse_payload(text) -> Column:
-    """The payload as one struct column; null unless the text is a whole JSON object."""
-    parsed = parsed_payload(text)
-    return F.when(whole_object(parsed.getField("_corrupt_record"), text),
-                  F.struct(*[parsed.getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
+def is_json_object(text) -> Column:
+    """Whether text is a JSON document whose top level is an object.
+
+    The strict parser also refuses repeated names; at the top level they are allowed here.
+    """
+    names = F.json_object_keys(_col(text))
+    strict = F.try_parse_json(_col(text)).isNotNull() | (F.size(names) > F.size(F.array_distinct(names)))
+    return names.isNotNull() & strict & one_value(text)
+
+
+def whole_object(corrupt, text) -> Column:
+    """Whether parsed text was a whole JSON object. A record that parsed cleanly only needs to end
+    there; a flagged one (a mistyped field, or not JSON at all) is checked again."""
+    return F.when(_col(corrupt).isNull(), one_value(text)).otherwise(is_json_object(text))
 
 
 def primary_condition(weather, field: str) -> Column:
@@ -121,11 +159,6 @@ def ingest_stamp(ts, tz: str = DEFAULT_TZ) -> Column:
     return F.date_format(_wallclock_of(ts, tz), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def encode_payload(record) -> Column:
-    """A struct serialised as UTF-8 JSON bytes, explicit nulls kept."""
-    return F.to_json(_col(record), {"ignoreNullFields": "false"}).cast("binary")
-
-
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0) -> Column:
     """Great-circle distance on a sphere, in kilometres."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

@@ -52,15 +52,14 @@ def daily_tables_for(spark: SparkSession, lake_path: str, day: str) -> DailyTabl
 
 
 def daily_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lands the topic's observations in a lake, then runs the daily job for its newest day.
+    """Lands the newest day of the topic's observations in a lake, then runs the daily job for that day.
 
     Returns the summary; the candidates and facts are built from the same scan.
     """
-    obs = observations(spark, tables_dir).checkpoint()
-    path = scratch_path(spark, "lake")
-    lake.write_lake(obs, path)
-    day = latest_day(obs)
-    return daily_tables_for(spark, path, day or "0000-00-00").summary
+    obs, path = observations(spark, tables_dir), scratch_path(spark, "lake")
+    day = latest_day(obs) or "0000-00-00"
+    lake.write_lake(obs.where(F.col("date") == F.lit(day)), path)
+    return daily_tables_for(spark, path, day).summary
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

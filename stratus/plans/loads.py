@@ -110,7 +110,8 @@ def load_facts(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     checked = checked_facts(obs)
     placed = _placed(checked, store.read(CITIES))
     days = [r[0] for r in obs.select("date").distinct().collect()]
-    stored = store.read(MEASUREMENTS, with_layout=True, days=days).select(*FACT_KEY, "date", F.lit(True).alias("_stored"))
+    keys = store.read(MEASUREMENTS, with_layout=True, days=days).select(*FACT_KEY, "date").distinct()  # may be stored twice
+    stored = keys.withColumn("_stored", F.lit(True))
     flagged = placed.join(stored, [*FACT_KEY, "date"], "left").withColumn(
         "_status", F.when((F.col("_status") == "placed") & F.col("_stored").isNotNull(), "stored").otherwise(F.col("_status"))
     ).drop("_stored").checkpoint()
@@ -132,11 +133,14 @@ def _summary_rows(store: ParquetTables, obs: DataFrame) -> tuple[DataFrame, int,
 
 
 def load_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
-    """Replace the stored summaries of the loaded days only; other days keep their rows."""
+    """Replace the stored summaries of the loaded days only; other days keep their rows.
+
+    A loaded day of which every row is refused ends up without summaries.
+    """
+    days = [r[0] for r in obs.select("date").distinct().collect()]
     rows, n, rejected = _summary_rows(store, obs)
-    if n:
-        keyed = C.with_surrogate_key(rows, "id", store.max_key(AGGREGATES, "id"))
-        store.replace_partitions(AGGREGATES, keyed.withColumn("updated_at", F.lit(load_time).cast("timestamp")))
+    keyed = C.with_surrogate_key(rows, "id", store.max_key(AGGREGATES, "id"))
+    store.replace_partitions(AGGREGATES, keyed.withColumn("updated_at", F.lit(load_time).cast("timestamp")), days)
     return LoadReport(AGGREGATES, n, rejected)
 
 
@@ -171,17 +175,19 @@ def load_day_into(store: ParquetTables, obs: DataFrame, day: str, load_time) ->
     return [load_cities(store, day_obs), load_facts(store, day_obs, load_time), load_summaries(store, day_obs, load_time)]
 
 
-def seed_store(spark: SparkSession, tables_dir: str, root: str) -> ParquetTables:
-    """A table store under ``root`` holding copies of the stored tables' snapshots."""
+SNAPSHOTS = {CITIES: "served_cities", MEASUREMENTS: "served_measurements", AGGREGATES: "served_daily_aggregates"}
+
+
+def seed_store(spark: SparkSession, tables_dir: str, root: str, tables: tuple[str, ...] = tuple(SNAPSHOTS)) -> ParquetTables:
+    """A table store under ``root`` holding copies of the stored snapshots of ``tables``."""
     store = ParquetTables(spark, root)
-    store.create(CITIES, read_snapshot(spark, tables_dir, "served_cities"))
-    store.create(MEASUREMENTS, read_snapshot(spark, tables_dir, "served_measurements"))
-    store.create(AGGREGATES, read_snapshot(spark, tables_dir, "served_daily_aggregates"))
+    for table in tables:
+        store.create(table, read_snapshot(spark, tables_dir, SNAPSHOTS[table]))
     return store
 
 
-def _fresh_store(spark: SparkSession, tables_dir: str) -> ParquetTables:
-    return seed_store(spark, tables_dir, scratch_path(spark, "served"))
+def _fresh_store(spark: SparkSession, tables_dir: str, *tables: str) -> ParquetTables:
+    return seed_store(spark, tables_dir, scratch_path(spark, "served"), tables or tuple(SNAPSHOTS))
 
 
 def _report(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
@@ -226,38 +232,38 @@ def assign_measurement_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_new_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _fresh_store(spark, tables_dir)
+    store = _fresh_store(spark, tables_dir, CITIES)
     load_cities(store, observations(spark, tables_dir))
     return store.read(CITIES)
 
 
 def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir)
+    store = _fresh_store(spark, tables_dir, CITIES, MEASUREMENTS)
+    obs = observations(spark, tables_dir).checkpoint()
     load_cities(store, obs)
     load_facts(store, obs, LOAD_TIME)
     return store.read(MEASUREMENTS)
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir)
+    store = _fresh_store(spark, tables_dir, CITIES, AGGREGATES)
+    obs = observations(spark, tables_dir).checkpoint()
     load_cities(store, obs)
     load_summaries(store, obs, LOAD_TIME)
     return store.read(AGGREGATES)
 
 
 def upsert_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir)
+    store = _fresh_store(spark, tables_dir, CITIES, AGGREGATES)
+    obs = observations(spark, tables_dir).checkpoint()
     load_cities(store, obs)
     upsert_summaries(store, obs, LOAD_TIME)
     return store.read(AGGREGATES)
 
 
 def replace_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir)
+    store = _fresh_store(spark, tables_dir, CITIES, AGGREGATES)
+    obs = observations(spark, tables_dir).checkpoint()
     load_cities(store, obs)
     rebuild_summaries(store, obs, LOAD_TIME)
     return store.read(AGGREGATES)
@@ -266,15 +272,23 @@ def replace_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily load for the topic's first local day, the day that overlaps the stored tables."""
     store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir).checkpoint()
+    obs = observations(spark, tables_dir)
     day = obs.agg(F.min("date")).first()[0]
+    obs = obs.where(F.col("date") == F.lit(day)).checkpoint()
     return _report(spark, load_day_into(store, obs, day, LOAD_TIME))
 
 
+def observations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's observations, written once in day folders, so that each day's load reads only its own."""
+    obs, path = observations(spark, tables_dir), scratch_path(spark, "observations-by-day")
+    obs.repartitionByRange("date", "city_id").write.partitionBy("date").parquet(path)
+    return spark.read.schema(obs.schema).parquet(path).select(obs.columns)
+
+
 def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catch-up: the daily load for every local day of the topic, oldest first."""
     store = _fresh_store(spark, tables_dir)
-    obs = observations(spark, tables_dir).checkpoint()
+    obs = observations_by_day(spark, tables_dir)
     days = [r[0] for r in obs.select("date").distinct().orderBy("date").collect()]
     rows = []
     for day in days:

@@ -11,6 +11,9 @@ Every write goes through Spark's commit protocol, so a failed write leaves no vi
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,12 @@ LAYOUT = {CITIES: None, MEASUREMENTS: "date", AGGREGATES: "aggregate_date"}
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def day_range(first: str, last: str, tz: str) -> tuple[int, int]:
+    """Epoch seconds at which local day ``first`` begins and local day ``last`` ends in ``tz``."""
+    midnight = lambda day: int(dt.datetime.combine(day, dt.time(), ZoneInfo(tz)).timestamp())
+    return midnight(dt.date.fromisoformat(first)), midnight(dt.date.fromisoformat(last) + dt.timedelta(days=1))
+
+
 class ParquetTables:
     """The three served tables under ``root``; ``tz`` defines the facts' day partitions."""
 
@@ -76,9 +85,16 @@ class ParquetTables:
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df).mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions (days) that ``df`` has rows for."""
+    def replace_partitions(self, name: str, df: DataFrame, days: list[str] | None = None) -> None:
+        """Replace the partitions (days) that ``df`` has rows for; those of ``days`` without any become empty."""
+        part = LAYOUT[name]
         self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        if days:
+            left = self.read(name).where(F.col(part).cast("string").isin(days)).select(F.col(part).cast("string")).distinct()
+            written = df.select(F.col(part).cast("string")).distinct()
+            for (day,) in left.exceptAll(written).collect():
+                none = self.read(name).drop(part).limit(0)
+                none.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={day}")
 
     def max_key(self, name: str, key: str) -> int:
         v = self.read(name).agg(F.max(key)).first()[0]
@@ -100,9 +116,8 @@ class JdbcTables:
         df = self.spark.read.jdbc(self.url, name, properties=self.properties)
         if name == MEASUREMENTS and (with_layout or days is not None):
             if days is not None:
-                lo = F.to_utc_timestamp(F.lit(min(days)).cast("timestamp_ntz"), self.tz)
-                hi = F.to_utc_timestamp(F.date_add(F.lit(max(days)).cast("date"), 1).cast("timestamp_ntz"), self.tz)
-                df = df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+                lo, hi = day_range(min(days), max(days), self.tz) if days else (0, 0)
+                df = df.where((F.col("timestamp") >= F.timestamp_seconds(F.lit(lo))) & (F.col("timestamp") < F.timestamp_seconds(F.lit(hi))))
             df = df.withColumn("date", local_date_of("timestamp", self.tz))
             if days is not None:
                 df = df.where(F.col("date").isin(days))
@@ -111,9 +126,10 @@ class JdbcTables:
     def _columns(self, name: str) -> list[str]:
         return [f.name for f in SCHEMAS[name].fields if f.name not in ("id", "measurement_id")]
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.select(*self._columns(name)).write.option("batchsize", self.batch_size).jdbc(
-            self.url, name, "append", self.properties)
+    def append(self, name: str, df: DataFrame, with_keys: bool = False) -> None:
+        """Add rows; the database generates their keys unless ``with_keys``."""
+        columns = [f.name for f in SCHEMAS[name].fields] if with_keys else self._columns(name)
+        df.select(*columns).write.option("batchsize", self.batch_size).jdbc(self.url, name, "append", self.properties)
 
     def create(self, name: str, df: DataFrame) -> None:
         """Empty the table, keeping its definition, then append ``df``."""
@@ -136,11 +152,13 @@ class JdbcTables:
             conn.close()
 
     def replace_partitions(self, name: str, df: DataFrame, days: list[str] | None = None) -> None:
-        column = LAYOUT[name]
+        """Replace the summaries of ``days``, else of the days in ``df``; rows stored before keep their id."""
+        column, top = LAYOUT[name], self.max_key(name, "id")
         if days is None:
             days = [r[0].isoformat() for r in df.select(column).distinct().collect()]
         self.delete_days(name, column, days)
-        self.append(name, df)
+        self.append(name, df.where(F.col("id") <= top), with_keys=True)
+        self.append(name, df.where(F.col("id").isNull() | (F.col("id") > top)))
 
     def max_key(self, name: str, key: str) -> int:
         v = self.read(name).agg(F.max(key)).first()[0]

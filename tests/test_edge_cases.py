@@ -121,3 +121,22 @@ def test_daily_summary_laws(spark, sf001):
     )
     assert bad.count() == 0
     assert s.agg(F.sum("measurement_count")).first()[0] == obs.count()
+
+
+def test_only_strict_json_documents_are_read(spark):
+    # Made-up broken values around a good record.
+    good = json.dumps(payload(1))
+    broken = [good + " and more", good + good, good + "," + good, good + "] x", good + "} x", good.replace('"', "'"), good + ' , "x": 1']
+    df = topic(spark, [(t, i) for i, t in enumerate([*broken, f" {good}\n"])])
+    assert {r.offset: r.reason for r in M.quarantine(df).collect()} == {i: "not_json_object" for i in range(len(broken))}
+    assert [r.offset for r in M.decode(df).where("name is not null or id is not null").collect()] == [len(broken)]
+
+
+def test_values_of_another_json_type_are_null(spark):
+    # Made-up mistyped fields: text for a number, numbers and an object for text.
+    weather = [{"id": 1, "main": 5, "description": "123", "icon": None}]
+    records = [payload(1, name=123, temp="NaN", weather=weather, base={"a": 1}), payload(2, name="123", sys={"country": True, "type": 1})]
+    first, second = M.decode(topic(spark, records)).orderBy("offset").collect()
+    assert (first.id, first.name, first.base, first.main.temp, first.main.pressure) == (1, None, None, None, 1009)
+    assert tuple(first.weather[0]) == (1, None, "123", None)
+    assert (second.name, second.sys.country, second.sys.type) == ("123", None, 1)

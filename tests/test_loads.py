@@ -5,10 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from builders import payload, topic
 from stratus.operators import contracts as C
+from stratus.operators import observations as O
 from stratus.plans import loads
 from stratus.plans.topic import observations
-from stratus.sources.store import AGGREGATES, CITIES, MEASUREMENTS
+from stratus.sources.store import AGGREGATES, CITIES, MEASUREMENTS, SCHEMAS, ParquetTables, day_range
 
 T = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -100,3 +102,42 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out.rain_1h_mm is None and out.created_at is not None
     out = C.apply_defaults(df.drop("rain_1h_mm"), "weather_measurements", T).collect()[0]
     assert out.rain_1h_mm == 0
+
+
+def _empty_store(spark, root):
+    store = ParquetTables(spark, root)
+    for name in (CITIES, MEASUREMENTS, AGGREGATES):
+        store.create(name, spark.createDataFrame([], SCHEMAS[name]))
+    return store
+
+
+def test_a_day_whose_rows_are_all_refused_keeps_no_summaries(spark, scratch):
+    store = _empty_store(spark, os.path.join(scratch, "served"))
+    good = O.observations(topic(spark, [payload(1), payload(1, dt_s=1704128400 + 86400)]))
+    loads.load_cities(store, good)
+    assert loads.load_summaries(store, good, T).rows_written == 2
+    refused = O.observations(topic(spark, [payload(1, temp=99999.0)]))  # too hot for the table's column
+    assert loads.load_summaries(store, refused, T) == (AGGREGATES, 0, 1)
+    assert [str(r.aggregate_date) for r in store.read(AGGREGATES).collect()] == ["2024-01-03"]
+
+
+def test_loaded_values_and_refused_facts_stored_twice(spark, scratch):
+    store = _empty_store(spark, os.path.join(scratch, "served"))
+    obs = O.observations(topic(spark, [payload(1), payload(1, dt_s=1704128460, rain=1.0, temp=302.65)]))
+    loads.load_cities(store, obs)
+    assert loads.load_facts(store, obs, T).rows_written == 2
+    facts = store.read(MEASUREMENTS).orderBy("timestamp").collect()
+    assert [(r.measurement_id > 0, float(r.temperature_celsius), float(r.rain_1h_mm)) for r in facts] == [(True, 28.0, 0.42), (True, 30.0, 1.0)]
+    store.append(MEASUREMENTS, store.read(MEASUREMENTS).checkpoint())
+    refused = O.observations(topic(spark, [payload(1, temp=99999.0)]))
+    assert loads.load_facts(store, refused, T).rows_rejected == 1
+    loads.load_summaries(store, obs, T)
+    before = store.read(AGGREGATES).collect()
+    loads.upsert_summaries(store, obs, T)
+    assert store.read(AGGREGATES).collect() == before and len(before) == 1
+    assert (float(before[0].max_temperature), float(before[0].total_rainfall), before[0].measurement_count) == (30.0, 1.42, 2)
+
+
+def test_local_days_as_a_range_of_instants():
+    first, end = day_range("2024-01-02", "2024-01-03", "Asia/Ho_Chi_Minh")
+    assert (first, end) == (1704128400, 1704128400 + 2 * 86400)

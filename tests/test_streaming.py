@@ -42,7 +42,6 @@ def test_dedup_across_batches_and_lateness(spark, scratch):
     for b in (b0, b1, b2):
         _write_batch(spark, src, b)
     run = I.start_ingest(_stream(spark, src), lake, ckpt, trigger=ONCE)
-    run.lake.awaitTermination()
     assert I.rows_dropped_as_late(run.lake) == 2
     out = L.read_lake(spark, lake)
     keys = _keys(out)
@@ -126,3 +125,17 @@ def test_current_conditions_batch_retry_is_idempotent(spark, scratch):
     table.upsert(older, 1)
     rows = table.read(spark).select(*CURRENT_COLUMNS).collect()
     assert [(r.city_id, r.city_name) for r in rows] == [(1, "a")]
+
+
+def test_progress_covers_more_batches_than_spark_keeps(spark, scratch):
+    src, lake, ckpt = (os.path.join(scratch, n) for n in ("topic", "lake", "ckpt"))
+    for i in range(5):
+        _write_batch(spark, src, [(payload(i, dt_s=_epoch(T0)), i)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        run = I.start_ingest(_stream(spark, src), lake, ckpt, trigger=ONCE)
+        batches = list(I.batch_progress(run.lake, poll_seconds=0.05))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(run.lake.recentProgress) < 5
+    assert [b for b, rows, _ in batches if rows] == [0, 1, 2, 3, 4]
