@@ -58,20 +58,31 @@ def similarity(left: Column, right: Column) -> Column:
     return let(common, lambda c: c / (F.size(left) + F.size(right) - c))
 
 
+def small(df: DataFrame) -> bool:
+    return df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
 def to_all(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else as it is."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if small(df) else df
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Windows of the rows of ``docs`` laid over ``items`` where they share a shingle.
 
-    ``row`` numbers the rows, ``start`` is the window's first word, ``hashes`` its shingles.
+    ``row`` numbers the rows, ``start`` is the window's first word, ``hashes`` its shingles. With a benchmark
+    too large to broadcast, single shingles are shuffled to find the starts, and whole texts only once.
     """
     places = items.select("item_id", F.size("item_hashes").alias("length"), F.posexplode("item_hashes").alias("at", "hash"))
+    start = (F.col("found") - F.col("at")).alias("start")
     marked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), shingles(text_of()).alias("all"))
-    each = marked.select("doc_id", "row", "all", F.posexplode("all").alias("found", "hash"))
-    shared = each.join(to_all(places), "hash").withColumn("start", F.col("found") - F.col("at"))
+    if small(places):
+        each = marked.select("doc_id", "row", "all", F.posexplode("all").alias("found", "hash"))
+        shared = each.join(F.broadcast(places), "hash").select("doc_id", "row", "all", "item_id", "length", start)
+    else:
+        marked = stored(marked, "document-shingles")
+        each = marked.select("row", F.posexplode("all").alias("found", "hash"))
+        shared = marked.join(each.join(places, "hash").select("row", "item_id", "length", start).distinct(), "row")
     window = F.slice("all", F.greatest("start", F.lit(0)) + 1, F.col("length") + F.least("start", F.lit(0)))
     return shared.select("doc_id", "row", "item_id", "start", window.alias("hashes")).dropDuplicates(["row", "item_id", "start"])
 

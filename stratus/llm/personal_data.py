@@ -10,6 +10,7 @@ that yields nearly all of them is removed, one that yields most of them is gener
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 
 import xxhash
@@ -76,13 +77,27 @@ def signed_hash(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
 
 
+def stretches(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches of text that spans cover, from left to right, without overlaps."""
+    starts, ends = [], []
+    for start, end in sorted((s, e) for _, s, e in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def near_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Words near each value, with hashes of the value and of all words around it."""
     out = []
+    starts, ends = stretches(spans)
+    in_value = lambda m: (i := bisect_right(ends, m.start())) < len(ends) and starts[i] < m.end()
     for kind, start, end in spans:
         value = text[start:end].lower() if kind < 2 else re.sub("[^0-9]", "", text[start:end])
         first, last = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        around = [m for m in TERM.finditer(text, first, last) if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+        around = [m for m in TERM.finditer(text, first, last) if not in_value(m)]
         around = [m for m in around if (m.start() > first or not first) and (m.end() < last or last == len(text))]
         surroundings = signed_hash(" ".join(m[0].lower() for m in around))
         out += [{"value": signed_hash(value), "surroundings": surroundings, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in around]

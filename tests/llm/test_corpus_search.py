@@ -59,7 +59,9 @@ def weighted_jaccard(a, b):
     return common / (len(a) + len(b) - common)
 
 
-def test_benchmark_items_are_found_as_by_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
+def test_benchmark_items_are_found_as_by_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(5)
     word = lambda: rng.choice("alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi".split()) + str(rng.randrange(9))
     items = [(i, " ".join(word() for _ in range(rng.randrange(12, 60)))) for i in range(12)] + [(90, None), (91, ""), (92, "one two")]
@@ -123,6 +125,17 @@ def test_known_forms_match_plain_patterns(text):
     assert personal_data.known_forms(text) == expected
 
 
+def test_words_inside_values_are_not_near_them():
+    # made up for the test: an address within reach of a phone number, and one far from both
+    text = "Ask anna.lee@mail.example.org or call +1 736 555 2678 today" + " filler" * 30 + " bob@example.org"
+    found = personal_data.near_terms(text, personal_data.known_forms(text))
+    by_value = {}
+    for term in found:
+        assert text[term["start"] : term["end"]].lower() == term["term"]
+        by_value.setdefault(term["value"], set()).add(term["term"])
+    assert sorted(map(sorted, by_value.values())) == [["ask", "call", "filler", "today"]] * 2 + [["filler"]]
+
+
 def test_words_that_give_a_value_away_are_removed(spark):
     # made up for the test: a name that only stands beside one address
     rows = [(i, f"Report {i} about item{i} by Zebulon zeb@example.org sent on day{i} to all", "en", "s", 0) for i in range(5)]
