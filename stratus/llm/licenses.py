@@ -1,14 +1,17 @@
 """License notices in texts, found by how much a known notice helps to compress a passage.
 
-Each line that speaks of licensing starts a candidate passage, as long as the notice it is held against.
-A passage is compressed by itself and with the notice as a raw dictionary; the notice that saves the
-largest share wins. A winner is confirmed by comparing both word by word: only few words may differ,
-and none that tells licenses apart, such as a version.
+A notice may differ from a passage in few words only, so one of slightly more of its words must stand in
+the passage. Wherever such an anchor occurs, the notice is laid so that the anchor falls on its own place,
+and both are compared word by word; no word that tells licenses apart, such as a version, may differ.
+The passage is then compressed by itself and with the notice as a raw dictionary: of overlapping notices
+the one that saves the most bytes wins.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -47,19 +50,19 @@ NOTICES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
-#: What a line must hold to start a candidate passage.
-CUE = re.compile(r"licen[sc]e|permission is|free software|redistribution|waived all copyright", re.IGNORECASE)
-WORD = re.compile(r"[\w.+-]*\w")
-#: Least share of the compressed size that a notice saves, and of its words that a passage repeats.
+WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
+#: Least share of the compressed size that a notice saves, and of the words of notice and passage that are the same.
 LEAST_SAVING, LEAST_WORDING = 0.3, 0.9
 #: Words that tell licenses apart: numbers, and the elements of Creative Commons licenses and names.
 TELLING = re.compile(r"\d+(\.\d+)*|mit|apache|gnu|lesser|affero|by(-\w+)*|attribution|\w*commercial|\w*derivatives|sharealike")
 
 
 @cache
-def compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    with_notice = [zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, text in NOTICES]
-    return zstandard.ZstdCompressor(level=3), [zstandard.ZstdCompressor(level=3, dict_data=d) for d in with_notice]
+def compressor(index: int | None = None) -> zstandard.ZstdCompressor:
+    """A compressor that has the notice as dictionary, or none."""
+    if index is None:
+        return zstandard.ZstdCompressor(level=3)
+    return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(NOTICES[index][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 @cache
@@ -67,47 +70,66 @@ def notice_words(index: int) -> tuple[str, ...]:
     return tuple(w.lower() for w in WORD.findall(NOTICES[index][1]))
 
 
-def saving(passage: bytes, index: int) -> float:
-    """The share of the passage's compressed size that the notice as dictionary saves."""
-    alone, with_notice = compressors()
-    return 1 - len(with_notice[index].compress(passage)) / len(alone.compress(passage))
+@cache
+def anchors() -> dict[str, list[tuple[int, int]]]:
+    """Notices and places by word: of each notice the longest words, one more than may be missing."""
+    found = defaultdict(list)
+    for index in range(len(NOTICES)):
+        words = notice_words(index)
+        missing = len(words) - math.ceil(LEAST_WORDING * len(words))
+        for at in sorted(range(len(words)), key=lambda i: (-len(words[i]), i))[: missing + 1]:
+            found[words[at]].append((index, at))
+    return dict(found)
+
+
+@cache
+def notice_counts(index: int) -> Counter:
+    return Counter(notice_words(index))
 
 
-def wording(words: list[str], index: int) -> float:
-    """The share of the notice's words that the passage repeats in order; 0 if a telling word differs."""
+def aligned(words: list[str], index: int) -> tuple[int, int, float] | None:
+    """Where the notice starts and ends in ``words``, and the share of words that are the same; None if it isn't there."""
     notice = notice_words(index)
+    if (notice_counts(index) & Counter(words)).total() < LEAST_WORDING * len(notice):
+        return None
     same = SequenceMatcher(None, notice, words, autojunk=False)
+    blocks = same.get_matching_blocks()[:-1]
+    start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
     for kind, a, b, c, d in same.get_opcodes():
-        if kind != "equal" and any(TELLING.fullmatch(w) for w in (*notice[a:b], *words[c:d])):
-            return 0.0
-    return sum(block.size for block in same.get_matching_blocks()) / len(notice)
+        if kind != "equal" and any(TELLING.fullmatch(w) for w in (*notice[a:b], *words[max(c, start) : min(d, end)])):
+            return None
+    share = sum(block.size for block in blocks) / max(len(notice), end - start)
+    return (start, end, share) if share >= LEAST_WORDING else None
 
 
 def notices_in(text: str) -> list[dict]:
-    """The confirmed notices of a text by place; of overlapping ones the first."""
-    found, free = [], 0
-    for cue in CUE.finditer(text):
-        start = text.rfind("\n", 0, cue.start()) + 1
-        if start < free:
-            continue
-        rated = []
-        for index in range(len(NOTICES)):
-            words, size = [], len(notice_words(index))
-            for word in WORD.finditer(text, start):
-                words.append(word)
-                if len(words) == size:
-                    break
-            if words:
-                rated.append((saving(text[start : words[-1].end()].encode("utf-8", "replace"), index), size, index, words))
-        for saved, _, index, words in sorted(rated, key=lambda r: (-round(r[0], 3), -r[1], r[2])):
-            if saved < LEAST_SAVING:
-                break
-            same = wording([w[0].lower() for w in words], index)
-            if same >= LEAST_WORDING:
-                free = words[-1].end()
-                found.append({"license": NOTICES[index][0], "start": start, "end": free, "saving": saved, "wording": same})
-                break
-    return found
+    """The confirmed notices of a text by place; of overlapping ones the one that saves the most bytes."""
+    words = [w.lower() for w in WORD.findall(text)]
+    if anchors().keys().isdisjoint(words):
+        return []
+    laid = dict.fromkeys((index, at - place) for at, word in enumerate(words) for index, place in anchors().get(word, ()))
+    passages = {}
+    for index, first in laid:
+        size = len(notice_words(index))
+        more = int(size / LEAST_WORDING) - size  # so many words may have been added
+        start = max(0, first - more)
+        if place := aligned(words[start : max(0, first + size + more)], index):
+            passages[index, start + place[0], start + place[1]] = place[2]
+    if not passages:
+        return []
+    spans = [m.span() for m in WORD.finditer(text)]
+    rated = []
+    for (index, start, end), same in passages.items():
+        passage = text[spans[start][0] : spans[end - 1][1]].encode("utf-8", "replace")
+        alone, with_notice = len(compressor().compress(passage)), len(compressor(index).compress(passage))
+        if 1 - with_notice / alone >= LEAST_SAVING:
+            rated.append((with_notice - alone, -same, start, index, end, 1 - with_notice / alone))
+    found, taken = [], bytearray(len(words))
+    for _, same, start, index, end, saved in sorted(rated):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            found.append({"license": NOTICES[index][0], "start": spans[start][0], "end": spans[end - 1][1], "saving": saved, "wording": -same})
+    return sorted(found, key=lambda n: n["start"])
 
 
 def licensed(docs: DataFrame) -> DataFrame:

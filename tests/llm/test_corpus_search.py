@@ -101,6 +101,14 @@ def test_license_notices():
     assert licenses.notices_in("") == []
 
 
+def test_license_notices_anywhere_in_a_line():
+    # made up for the test: notices after other words, two on one line, and one that wraps before its telling words
+    text = "Copyright 2020 Foo. Licensed under CC BY 4.0. Code: Released under the MIT License. Data: To the extent possible\n# under law, the author has waived all\n# copyright and related or neighboring rights to this work."
+    found = licenses.notices_in(text)
+    assert [n["license"] for n in found] == ["CC-BY-4.0", "MIT", "CC0-1.0"]
+    assert [text[n["start"] : n["end"]][:12] for n in found] == ["Licensed und", "Released und", "To the exten"]
+
+
 #: Made up for the test: values with a known form and near misses.
 PERSONAL = [
     "a@b.co, x.y+z@mail.example.org; @no.com a@b a@@b.c é@ü.de q@r.s@t.uv",
