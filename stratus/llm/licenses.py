@@ -4,7 +4,7 @@ A notice may differ from a passage in few words only, so one of slightly more of
 the passage. Wherever such an anchor occurs, the notice is laid so that the anchor falls on its own place,
 and both are compared word by word; no word that tells licenses apart, such as a version, may differ.
 The passage is then compressed by itself and with the notice as a raw dictionary: of overlapping notices
-the one that saves the most bytes wins.
+the longest wins, and of equally long ones the one that saves the most bytes.
 """
 
 from __future__ import annotations
@@ -20,41 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.common import map_batches, read
+from stratus.llm.license_texts import notices
 
-#: Notices by license identifier: short statements and openings of the usual headers.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-)
+#: Notices by license identifier.
+NOTICES = notices()
 WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
 #: Least share of the compressed size that a notice saves, and of the words of notice and passage that are the same.
 LEAST_SAVING, LEAST_WORDING = 0.3, 0.9
-#: Words that tell licenses apart: numbers, and the elements of Creative Commons licenses and names.
-TELLING = re.compile(r"\d+(\.\d+)*|mit|apache|gnu|lesser|affero|by(-\w+)*|attribution|\w*commercial|\w*derivatives|sharealike")
+#: Words that tell licenses apart: the elements of their names, and versions. A number that only the passage has can be a clause's.
+VERSION = re.compile(r"\w*\d[\w.+-]*")
+TELLING = re.compile(r"mit|apache|gnu|library|lesser|affero|mozilla|eclipse|by(-\w+)+|attribution[\w-]*|\w*commercial|\w*derivatives|sharealike")
 
 
 @cache
@@ -62,7 +37,7 @@ def compressor(index: int | None = None) -> zstandard.ZstdCompressor:
     """A compressor that has the notice as dictionary, or none."""
     if index is None:
         return zstandard.ZstdCompressor(level=3)
-    return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(NOTICES[index][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(" ".join(notice_words(index)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 @cache
@@ -96,14 +71,14 @@ def aligned(words: list[str], index: int) -> tuple[int, int, float] | None:
     blocks = same.get_matching_blocks()[:-1]
     start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
     for kind, a, b, c, d in same.get_opcodes():
-        if kind != "equal" and any(TELLING.fullmatch(w) for w in (*notice[a:b], *words[max(c, start) : min(d, end)])):
+        if kind != "equal" and (any(map(VERSION.fullmatch, notice[a:b])) or any(map(TELLING.fullmatch, (*notice[a:b], *words[max(c, start) : min(d, end)])))):
             return None
     share = sum(block.size for block in blocks) / max(len(notice), end - start)
     return (start, end, share) if share >= LEAST_WORDING else None
 
 
 def notices_in(text: str) -> list[dict]:
-    """The confirmed notices of a text by place; of overlapping ones the one that saves the most bytes."""
+    """The confirmed notices of a text by place; of overlapping ones the longest, then the one that saves the most bytes."""
     words = [w.lower() for w in WORD.findall(text)]
     if anchors().keys().isdisjoint(words):
         return []
@@ -120,12 +95,12 @@ def notices_in(text: str) -> list[dict]:
     spans = [m.span() for m in WORD.finditer(text)]
     rated = []
     for (index, start, end), same in passages.items():
-        passage = text[spans[start][0] : spans[end - 1][1]].encode("utf-8", "replace")
+        passage = " ".join(words[start:end]).encode("utf-8", "replace")  # as in the dictionary, without case and line breaks
         alone, with_notice = len(compressor().compress(passage)), len(compressor(index).compress(passage))
         if 1 - with_notice / alone >= LEAST_SAVING:
-            rated.append((with_notice - alone, -same, start, index, end, 1 - with_notice / alone))
+            rated.append((start - end, with_notice - alone, -same, start, index, end, 1 - with_notice / alone))
     found, taken = [], bytearray(len(words))
-    for _, same, start, index, end, saved in sorted(rated):
+    for _, _, same, start, index, end, saved in sorted(rated):
         if not any(taken[start:end]):
             taken[start:end] = b"\1" * (end - start)
             found.append({"license": NOTICES[index][0], "start": spans[start][0], "end": spans[end - 1][1], "saving": saved, "wording": -same})

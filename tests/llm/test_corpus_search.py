@@ -109,6 +109,23 @@ def test_license_notices_anywhere_in_a_line():
     assert [text[n["start"] : n["end"]][:12] for n in found] == ["Licensed und", "Released und", "To the exten"]
 
 
+def test_licenses_with_equal_openings_are_told_apart():
+    for license, text in licenses.NOTICES:
+        assert [n["license"] for n in licenses.notices_in(f"Some words. {text} More words.")] == [license], text
+    assert [n["license"] for n in licenses.notices_in("   GNU LESSER GENERAL PUBLIC LICENSE\n\t\t  Version 3, 29 June 2007\n")] == ["LGPL-3.0"]
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions\n * are met"
+    clauses = """:
+ * 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+ *    in the documentation and/or other materials provided with the distribution."""
+    third = """
+ * 3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from
+ *    this software without specific prior written permission."""
+    end = '\n * THIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING'
+    found = [[n["license"] for n in licenses.notices_in(text)] for text in (grant, grant + clauses + end, grant + clauses + third + end)]
+    assert found == [["BSD-2-Clause OR BSD-3-Clause"], ["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
 #: Made up for the test: values with a known form and near misses.
 PERSONAL = [
     "a@b.co, x.y+z@mail.example.org; @no.com a@b a@@b.c é@ü.de q@r.s@t.uv",
