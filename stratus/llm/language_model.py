@@ -106,7 +106,7 @@ def counted(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def merged(counts: DataFrame) -> DataFrame:
-    """Full counts by range of hashes, how many reach each level, and their total; pairs seen once are left out."""
+    """Full counts by range of hashes, how many reach each level, and their total."""
 
     def merge(table: pa.Table) -> pa.Table:
         kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
@@ -117,8 +117,6 @@ def merged(counts: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
         hashes, seen = hashes[first], np.add.reduceat(seen, first)
         total = int(seen.sum())
-        if kind == PAIRS:
-            hashes, seen = hashes[seen > 1], seen[seen > 1]
         levels = np.bincount(level_of(seen), minlength=LEVELS + 1)[::-1].cumsum()[::-1]
         row = {"kind": kind, "part": part, "hashes": hashes.tobytes(), "counts": seen.tobytes(), "total": total, "levels": levels.tolist()}
         return pa.Table.from_pylist([row], schema=MERGED_ARROW)
@@ -142,11 +140,11 @@ def count_at(levels: np.ndarray) -> np.ndarray:
 
 
 def first_levels(reached: dict[int, list[int]], most_bytes: int) -> dict[int, int]:
-    """The lowest level that the filter holds, by kind: words from one, pairs from two, or higher to fit."""
-    first = {WORDS: 1, PAIRS: 2}
+    """The lowest level that the filter holds, by kind: one, or higher to fit."""
+    first = {WORDS: 1, PAIRS: 1}
     size = lambda: sum(sum(reached.get(k, [0])[f:]) for k, f in first.items()) * ENTRY_BITS / 8
     while size() > most_bytes and min(first.values()) < LEVELS:
-        first[PAIRS if first[PAIRS] <= 2 * first[WORDS] + 2 else WORDS] += 1
+        first[PAIRS if first[PAIRS] <= 2 * first[WORDS] + 1 else WORDS] += 1
     return first
 
 
@@ -222,8 +220,8 @@ class Model:
         before[1:] = alone[:-1]
         before[np.concatenate(([0], ends[:-1]))] = self.frequencies.counts(np.array([END]), WORDS)[0]
         least = np.minimum(alone, before)
-        together, repeated = np.zeros(len(tokens)), np.flatnonzero(least > 1)
-        together[repeated] = np.minimum(self.frequencies.counts(pairs(tokens, ends)[repeated], PAIRS), least[repeated])
+        together, seen = np.zeros(len(tokens)), np.flatnonzero(least > 0)
+        together[seen] = np.minimum(self.frequencies.counts(pairs(tokens, ends)[seen], PAIRS), least[seen])
         word = (alone + 1) / (self.tokens + self.distinct + 1)
         return np.log10((together + PRIOR_WEIGHT * word) / (before + PRIOR_WEIGHT))
 

@@ -82,6 +82,14 @@ def test_language_model_counts_and_base_score(spark):
     assert np.mean(within) > 0.9
 
 
+def test_word_pairs_seen_once_count(spark):
+    texts = [f"a{i} b{i} c{i} d{i}" for i in range(300)]
+    model, counts = language_model.train(table(spark, texts))
+    asked = [" ".join(f"{w}{i + (k if k % 2 else 0)}" for k, w in enumerate("abcd")) for i in range(100)]  # known words in pairs that no text has
+    scores = [[r["score"] for r in language_model.scored(table(spark, t), model, counts).orderBy("doc_id").collect()] for t in (texts[:100], asked)]
+    assert np.mean(scores[0]) > np.mean(scores[1]) + 0.3
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     texts = ["w " * rng.randrange(1, 40) for _ in range(3000)] + [None, ""]
