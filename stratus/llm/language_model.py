@@ -2,13 +2,16 @@
 
 Training texts are counted as hashes of words and of word pairs. A count becomes a level, one more for
 each doubling, and the filter holds an entry for each level that a word or pair reaches. Probing level
-after level until one is missing gives the count back, to within a factor of two. The filter has a fixed
-largest size, so it can go to every worker; rare pairs are left out of it if it would get larger.
+after level until one is missing gives the count back, to within a factor of two. The filter grows with the
+training texts; it goes to every worker in slices by range of hashes, each of a bounded size, and what
+the slices find is joined before probabilities are computed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from stratus.llm.common import map_batches, read, stored
 
 WORDS, PAIRS = 1, 2
-#: Largest size of the filter, and bits and hash functions for each entry.
+#: Largest size of a slice of the filter, and bits and hash functions for each entry.
 MOST_FILTER_BYTES = 256 << 20
 ENTRY_BITS, PROBES = 8, 4
 LEVELS = 48
@@ -37,7 +40,7 @@ TEXTS_AT_ONCE = 1000
 END = np.uint64(xxhash.xxh64_intdigest(b""))
 
 COUNTED = "kind int, part int, hashes binary, counts binary"
-MERGED = "kind int, part int, hashes binary, counts binary, total long, levels array<long>"
+MERGED = "kind int, part int, hashes binary, counts binary, total long, distinct long, bits binary"
 
 
 def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +109,7 @@ def counted(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def merged(counts: DataFrame) -> DataFrame:
-    """Full counts by range of hashes, how many reach each level, and their total."""
+    """By range of hashes the part of the filter, how many there are, the total of their counts, and the counts of words."""
 
     def merge(table: pa.Table) -> pa.Table:
         kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
@@ -116,16 +119,15 @@ def merged(counts: DataFrame) -> DataFrame:
         hashes, seen = hashes[order], seen[order].astype(np.uint64)
         first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
         hashes, seen = hashes[first], np.add.reduceat(seen, first)
-        total = int(seen.sum())
-        levels = np.bincount(level_of(seen), minlength=LEVELS + 1)[::-1].cumsum()[::-1]
-        row = {"kind": kind, "part": part, "hashes": hashes.tobytes(), "counts": seen.tobytes(), "total": total, "levels": levels.tolist()}
+        row = {"kind": kind, "part": part, "total": int(seen.sum()), "distinct": len(seen), "bits": filter_bits(hashes, level_of(seen))}
+        row |= {"hashes": hashes.tobytes(), "counts": seen.tobytes()} if kind == WORDS else {"hashes": None, "counts": None}
         return pa.Table.from_pylist([row], schema=MERGED_ARROW)
 
     return counts.groupBy("kind", "part").applyInArrow(merge, MERGED)
 
 
 MERGED_ARROW = pa.schema(
-    [("kind", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("total", pa.int64()), ("levels", pa.list_(pa.int64()))]
+    [("kind", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64()), ("bits", pa.binary())]
 )
 
 
@@ -139,13 +141,15 @@ def count_at(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 2, 1.4 * 2.0 ** (levels - 1.0), levels)
 
 
-def first_levels(reached: dict[int, list[int]], most_bytes: int) -> dict[int, int]:
-    """The lowest level that the filter holds, by kind: one, or higher to fit."""
-    first = {WORDS: 1, PAIRS: 1}
-    size = lambda: sum(sum(reached.get(k, [0])[f:]) for k, f in first.items()) * ENTRY_BITS / 8
-    while size() > most_bytes and min(first.values()) < LEVELS:
-        first[PAIRS if first[PAIRS] <= 2 * first[WORDS] + 1 else WORDS] += 1
-    return first
+def slices_of(sizes: dict[int, int], parts: int, most_bytes: int) -> list[tuple[int, int]]:
+    """First and last part of the slices: as many parts as ``most_bytes`` holds, one at least."""
+    found, first, size = [], 0, 0
+    for part in range(parts):
+        if part > first and size + sizes.get(part, 0) > most_bytes:
+            found.append((first, part - 1))
+            first, size = part, 0
+        size += sizes.get(part, 0)
+    return [*found, (first, parts - 1)]
 
 
 def places(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
@@ -154,29 +158,21 @@ def places(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.n
     return ((mixed(hashes ^ salt) >> np.uint64(32)) * bits) >> np.uint64(32)
 
 
-def filter_parts(counts: DataFrame, first: dict[int, int]) -> DataFrame:
-    """``kind``, ``part`` and ``bits``: the part of the filter for each range of hashes."""
-
-    def rows(kind, part, hashes, counts):
-        out = []
-        for k, h, c in zip(kind, hashes, counts):
-            h, level = np.frombuffer(h, np.uint64), level_of(np.frombuffer(c, np.uint64))
-            entries = int(np.maximum(level - first[k] + 1, 0).sum())
-            bits = np.zeros(max(1, entries * ENTRY_BITS // 8) * 8, np.uint8)
-            for n in range(first[k], int(level.max(initial=0)) + 1):
-                for probe in range(PROBES):
-                    bits[places(h[level >= n], n, probe, np.uint64(len(bits)))] = 1
-            out.append(np.packbits(bits, bitorder="little").tobytes())
-        return {"kind": kind, "part": part, "bits": out}
-
-    return map_batches(counts.select("kind", "part", "hashes", "counts"), rows, "kind int, part int, bits binary", 1)
+def filter_bits(hashes: np.ndarray, levels: np.ndarray) -> bytes:
+    """The part of the filter that holds these hashes."""
+    bits = np.zeros(max(1, int(levels.sum()) * ENTRY_BITS // 8) * 8, np.uint8)
+    for n in range(1, int(levels.max(initial=0)) + 1):
+        there = hashes[levels >= n]
+        for probe in range(PROBES):
+            bits[places(there, n, probe, np.uint64(len(bits)))] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 class FrequencyFilter:
-    """Counts of words and pairs to within a factor of two, from repeated membership probes."""
+    """Levels of the words and pairs in some parts, from repeated membership probes; 0 for those in other parts."""
 
-    def __init__(self, rows: list, parts: int, first: dict[int, int]):
-        self.parts, self.first = parts, first
+    def __init__(self, rows: list, parts: int):
+        self.parts = parts
         self.start, self.size, blocks, at = {}, {}, [], 0
         for kind in (WORDS, PAIRS):
             found = {r["part"]: bytes(r["bits"]) for r in rows if r["kind"] == kind}
@@ -188,11 +184,11 @@ class FrequencyFilter:
                 at += len(block)
         self.bits = np.frombuffer(b"".join(blocks), np.uint8)
 
-    def counts(self, hashes: np.ndarray, kind: int) -> np.ndarray:
+    def levels(self, hashes: np.ndarray, kind: int) -> np.ndarray:
         part = parts_of(hashes, self.parts).astype(np.int64)
         start, size = self.start[kind][part], self.size[kind][part]
-        levels, open_ = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-        for level in range(self.first[kind], LEVELS + 1):
+        levels, open_ = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
+        for level in range(1, LEVELS + 1):
             for probe in range(PROBES):
                 place = places(hashes, level, probe, size)
                 there = np.flatnonzero((self.bits[start + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
@@ -200,38 +196,55 @@ class FrequencyFilter:
             if not len(open_):
                 break
             levels[open_] = level
-        return count_at(levels)
+        return levels
+
+
+class Frequencies:
+    """The whole filter, read slice by slice from its stored parts."""
+
+    def __init__(self, stored_parts: DataFrame, parts: int, ranges: list[tuple[int, int]]):
+        self.stored_parts, self.parts, self.ranges = stored_parts, parts, ranges
+
+    def slices(self) -> Iterator[FrequencyFilter]:
+        for first, last in self.ranges:
+            blocks = self.stored_parts.where(F.col("part").between(first, last))
+            yield FrequencyFilter(blocks.collect(), self.parts)  # bounded by the size of a slice
+
+    def counts(self, hashes: np.ndarray, kind: int) -> np.ndarray:
+        """Counts to within a factor of two."""
+        return count_at(sum(s.levels(hashes, kind) for s in self.slices()))
 
 
-class Model:
-    """A filter with the exact counts of frequent words and the training totals."""
+class Model(NamedTuple):
+    """Frequencies, the exact counts of frequent words by their hash, and the training totals."""
 
-    def __init__(self, frequencies: FrequencyFilter, frequent: np.ndarray, frequent_counts: np.ndarray, tokens: int, distinct: int):
-        self.frequencies, self.frequent, self.frequent_counts = frequencies, frequent, frequent_counts
-        self.tokens, self.distinct = tokens, distinct
+    frequencies: Frequencies
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    tokens: int
+    distinct: int
 
-    def log_probabilities(self, known: np.ndarray, which: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it, in texts that end at ``ends``.
 
-        The tokens are ``known[which]``, with each hash once in ``known``.
-        """
-        alone, tokens = self.frequencies.counts(known, WORDS)[which], known[which]
-        before = np.empty_like(alone)
-        before[1:] = alone[:-1]
-        before[np.concatenate(([0], ends[:-1]))] = self.frequencies.counts(np.array([END]), WORDS)[0]
-        least = np.minimum(alone, before)
-        together, seen = np.zeros(len(tokens)), np.flatnonzero(least > 0)
-        together[seen] = np.minimum(self.frequencies.counts(pairs(tokens, ends)[seen], PAIRS), least[seen])
-        word = (alone + 1) / (self.tokens + self.distinct + 1)
-        return np.log10((together + PRIOR_WEIGHT * word) / (before + PRIOR_WEIGHT))
+def log_probabilities(alone: np.ndarray, together: np.ndarray, ends: np.ndarray, total: int) -> np.ndarray:
+    """log10 of each token's probability after the one before it, in texts that end at ``ends``.
 
-    def frequent_logs(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes belong to frequent words, and log10 of their exact count plus one (else 0)."""
-        if not len(self.frequent):
-            return np.zeros(len(known), bool), np.zeros(len(known))
-        at = np.minimum(np.searchsorted(self.frequent, known.view(np.int64)), len(self.frequent) - 1)
-        there = self.frequent[at] == known.view(np.int64)
-        return there, np.where(there, np.log10(self.frequent_counts[at] + 1), 0.0)
+    ``alone`` has the levels of the tokens, ``together`` those of their pairs.
+    """
+    alone, together = count_at(alone), count_at(together)
+    before = np.empty_like(alone)
+    before[1:] = alone[:-1]
+    before[np.concatenate(([0], ends[:-1]))] = alone[ends - 1]  # a text follows an end, the token that it ends with
+    together = np.minimum(together, np.minimum(alone, before))
+    return np.log10((together + PRIOR_WEIGHT * (alone + 1) / total) / (before + PRIOR_WEIGHT))
+
+
+def frequent_logs(known: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes belong to frequent words, and log10 of their exact count plus one (else 0)."""
+    if not len(frequent):
+        return np.zeros(len(known), bool), np.zeros(len(known))
+    at = np.minimum(np.searchsorted(frequent, known.view(np.int64)), len(frequent) - 1)
+    there = frequent[at] == known.view(np.int64)
+    return there, np.where(there, np.log10(counts[at] + 1), 0.0)
 
 
 def word_counts(counts: DataFrame) -> DataFrame:
@@ -248,16 +261,37 @@ def train(texts: DataFrame, most_filter_bytes: int = MOST_FILTER_BYTES) -> tuple
     spark = texts.sparkSession
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = stored(merged(counted(texts, parts)), "ngram-counts")
-    levels = counts.select("kind", F.posexplode("levels").alias("level", "reached")).groupBy("kind", "level").agg(F.sum("reached").alias("reached"))
-    reached: dict[int, list[int]] = {WORDS: [0] * (LEVELS + 1), PAIRS: [0] * (LEVELS + 1)}
-    for row in levels.collect():  # one number for each kind and level
-        reached[row["kind"]][row["level"]] = row["reached"]
-    first = first_levels(reached, most_filter_bytes)
-    blocks = filter_parts(counts, first).collect()  # bounded by most_filter_bytes
-    tokens = counts.where(F.col("kind") == WORDS).agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n")).first()["n"]
+    sizes = {r["part"]: r["size"] for r in counts.groupBy("part").agg(F.sum(F.length("bits")).alias("size")).collect()}  # one number for each part
+    of_words = [F.coalesce(F.sum(n), F.lit(0)) for n in ("total", "distinct")]
+    tokens, distinct = counts.where(F.col("kind") == WORDS).agg(*of_words).first()
     by_word = stored(word_counts(counts), "word-counts")
     top = by_word.orderBy(F.desc("count"), "hash").limit(FREQUENT_WORDS).toPandas().sort_values("hash")
-    return Model(FrequencyFilter(blocks, parts, first), top["hash"].to_numpy(np.int64), top["count"].to_numpy(float), tokens, reached[WORDS][1]), by_word
+    frequencies = Frequencies(counts.select("kind", "part", "bits"), parts, slices_of(sizes, parts, most_filter_bytes))
+    return Model(frequencies, top["hash"].to_numpy(np.int64), top["count"].to_numpy(float), tokens, distinct), by_word
+
+
+def sliced_scores(numbered: DataFrame, model: Model) -> DataFrame:
+    """``row`` and ``score`` of every row, with one pass over the texts for each slice of the filter."""
+    context, total = numbered.sparkSession.sparkContext, model.tokens + model.distinct + 1
+    found = []
+    for some in model.frequencies.slices():
+        shared = context.broadcast(some)
+
+        def levels(row, text, shared=shared):
+            tokens, ends = hashed_tokens(pa.array(text, pa.string()))
+            cut = lambda found: [x.tobytes() for x in np.split(found, ends[:-1])]
+            return {"row": row, "alone": cut(shared.value.levels(tokens, WORDS)), "together": cut(shared.value.levels(pairs(tokens, ends), PAIRS))}
+
+        found.append(stored(map_batches(numbered.select("row", "text"), levels, "row long, alone binary, together binary", TEXTS_AT_ONCE), "levels"))
+        shared.unpersist()
+
+    def score(row, alone, together):
+        # each hash is in one slice and has level 0 in the others
+        whole = lambda slices: np.sum([np.frombuffer(x, np.uint8) for x in slices], axis=0, dtype=np.uint8)
+        return {"row": row, "score": [float(log_probabilities(whole(a), whole(t), np.array([len(a[0])]), total).sum()) for a, t in zip(alone, together)]}
+
+    every = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list("alone").alias("alone"), F.collect_list("together").alias("together"))
+    return map_batches(every, score, "row long, score double", TEXTS_AT_ONCE)
 
 
 SCORED = "doc_id long, row long, n_tokens long, n_known long, known_log double, score double, rare array<long>"
@@ -268,20 +302,26 @@ def scored(docs: DataFrame, model: Model, by_word: DataFrame) -> DataFrame:
 
     ``base_score`` is the log10 probability by exact word counts plus one, ``score`` the model's.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    context, total = docs.sparkSession.sparkContext, model.tokens + model.distinct + 1
+    sliced = len(model.frequencies.ranges) > 1
+    shared = context.broadcast((None if sliced else next(model.frequencies.slices()), model.frequent, model.frequent_counts))
 
     def score(texts: pa.Array) -> dict:
-        model = shared.value
+        frequencies, *frequent_words = shared.value
         tokens, ends = hashed_tokens(texts)
         starts = np.concatenate(([0], ends[:-1]))
         known, which = np.unique(tokens, return_inverse=True)
-        there, logs = model.frequent_logs(known)
+        there, logs = frequent_logs(known, *frequent_words)
         frequent, signed = there[which], tokens.view(np.int64)
+        scores = [None] * len(ends)
+        if frequencies:
+            levels = frequencies.levels(known, WORDS)[which], frequencies.levels(pairs(tokens, ends), PAIRS)
+            scores = np.add.reduceat(log_probabilities(*levels, ends, total), starts)
         return {
             "n_tokens": ends - starts,
             "n_known": np.add.reduceat(frequent.astype(np.int64), starts),
             "known_log": np.add.reduceat(logs[which], starts),
-            "score": np.add.reduceat(model.log_probabilities(known, which, ends), starts),
+            "score": scores,
             "rare": [signed[a:b][~frequent[a:b]] for a, b in zip(starts, ends)],
         }
 
@@ -289,10 +329,14 @@ def scored(docs: DataFrame, model: Model, by_word: DataFrame) -> DataFrame:
         return {"doc_id": doc_id, "row": row, **score(pa.array(text, pa.string()))}
 
     numbered = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    if sliced:
+        numbered = stored(numbered, "numbered-texts")  # all passes see the same numbers
     found = stored(map_batches(numbered, rows, SCORED, TEXTS_AT_ONCE), "scores")
+    if sliced:
+        found = found.drop("score").join(sliced_scores(numbered, model), "row")
     rare = found.select("row", F.explode("rare").alias("hash")).join(by_word, "hash")
     added = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_log"))
-    base = F.col("known_log") + F.coalesce("more_log", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
+    base = F.col("known_log") + F.coalesce("more_log", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total)))
     return found.drop("rare").join(added, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
     )

@@ -90,6 +90,15 @@ def test_word_pairs_seen_once_count(spark):
     assert np.mean(scores[0]) > np.mean(scores[1]) + 0.3
 
 
+def test_scores_do_not_depend_on_the_size_of_a_filter_slice(spark):
+    docs = table(spark, ODD[:6] + [f"the a{i} b{i % 7} of c{i}" for i in range(200)])
+    scores = []
+    for most_bytes in (language_model.MOST_FILTER_BYTES, 400):
+        model, counts = language_model.train(docs, most_bytes)
+        scores.append([r["score"] for r in language_model.scored(docs, model, counts).orderBy("doc_id").collect()])
+    assert len(model.frequencies.ranges) > 2 and np.allclose(*scores, rtol=1e-12)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     texts = ["w " * rng.randrange(1, 40) for _ in range(3000)] + [None, ""]
