@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers are found by their form. Words n
 reveal it too, such as a name that only stands beside one address. How much a word reveals is estimated
 from the corpus: with ``p`` the shares of documents, knowing the word yields
 ``log2(p(value, word) / (p(value) * p(word)))`` of the ``-log2 p(value)`` bits that identify the value. A word
-that yields nearly all of them is removed, one that yields most of them is generalised.
+that yields nearly all of them is removed, one that yields most of them is generalised, wherever it stands.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,18 +148,52 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     return known.select("value", "term", kind.alias("kind")).where("kind is not null")
 
 
+def hashed_terms(revealing: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all revealing words, each with its strongest kind."""
+
+    def rows(term, kind):
+        return {"hash": [signed_hash(t) for t in term], "kind": kind}
+
+    strongest = revealing.groupBy("term").agg(F.min("kind").alias("kind"))
+    found = map_batches(strongest, rows, "hash long, kind int").toPandas().sort_values("hash")  # 12 bytes for each word
+    return found["hash"].to_numpy(np.int64), found["kind"].to_numpy(np.int32)
+
+
+def kinds_of(words: list[str], hashes: np.ndarray, kinds: np.ndarray) -> dict[str, int]:
+    """Those of the words that reveal a value, with their kind."""
+    if not len(hashes) or not words:
+        return {}
+    asked = np.fromiter((signed_hash(w.lower()) for w in words), np.int64, len(words))
+    at = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
+    return {words[i]: int(kinds[at[i]]) for i in np.flatnonzero(hashes[at] == asked)}
+
+
+def revealing_spans(text: str, spans: list[tuple[int, int, int]], known: dict[str, int]) -> list[tuple[int, int, int]]:
+    """Kind, start and end of each revealing word outside values, by kind and start."""
+    starts, ends = stretches(spans)
+    in_value = lambda m: (i := bisect_right(ends, m.start())) < len(ends) and starts[i] < m.end()
+    return sorted((known[m[0]], *m.span()) for m in TERM.finditer(text) if m[0] in known and not in_value(m))
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points, end exclusive) of every row, by kind and start.
 
-    Null text counts as empty. A word near several values is listed once, with the stronger kind.
+    Null text counts as empty. A word that gives a value away is listed wherever it occurs, also in
+    texts without the value; one that does so for several values has the stronger kind.
     """
     found = stored(search(docs), "known-forms")
-    revealing = stored(revealing_terms(found, docs), "revealing-terms")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    hits = near.join(revealing, ["value", "term"]).groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
-    added = hits.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
-    spans = F.sort_array(F.concat("spans", F.coalesce("added", F.array().cast("array<struct<kind: int, start: int, end: int>>"))))
-    return found.drop("near").join(added, "row", "left").select("doc_id", spans.alias("spans"))
+    shared = docs.sparkSession.sparkContext.broadcast(hashed_terms(revealing_terms(found, docs)))
+
+    def rows(doc_id, text):
+        known = kinds_of(list({w for t in text for w in TERM.findall(t or "")}), *shared.value)
+        out = []
+        for t in text:
+            spans = known_forms(t or "")
+            spans += revealing_spans(t or "", spans, known) if known else []
+            out.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
+        return {"doc_id": doc_id, "spans": out}
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), rows, "doc_id long, spans array<struct<kind: int, start: int, end: int>>", 2000)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

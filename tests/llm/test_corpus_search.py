@@ -171,3 +171,12 @@ def test_words_that_give_a_value_away_are_removed(spark):
     assert cleaned[3]["spans"] == 1 and cleaned[60]["text"] is None and len(cleaned) == 61
     assert cleaned[9]["text"] == rows[9][1]
     assert personal_data.without_personal_data(docs.limit(0)).columns == docs.columns
+
+
+def test_words_that_give_a_value_away_are_removed_everywhere(spark):
+    # made up for the test: a name beside its address, again far from it, and in a text without the address
+    rows = [(i, f"Note {i} by Zebulon zeb@example.org on day{i}." + " filler" * 30 + " Zebulon said") for i in range(8)]
+    rows += [(8, "Yesterday ZEBULON called")] + [(i, f"Note {i} on the weather, filler") for i in range(9, 1500)]
+    cleaned = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[2] == "Note 2 by  [EMAIL] on day2." + " filler" * 30 + "  said"
+    assert cleaned[8] == "Yesterday  called" and cleaned[9] == rows[9][1]
