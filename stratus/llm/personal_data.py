@@ -3,7 +3,9 @@
 E-mail and IP addresses, card and phone numbers are found by their form. Words near such a value can
 reveal it too, such as a name that only stands beside one address. How much a word reveals is estimated
 from the corpus: with ``p`` the shares of documents, knowing the word yields
-``log2(p(value, word) / (p(value) * p(word)))`` of the ``-log2 p(value)`` bits that identify the value. A word
+``log2(p(value, word) / (p(value) * p(word)))`` of the ``-log2 p(value)`` bits that identify the value. The share
+``p(value, word) / p(word)`` is taken at the lower end of its confidence interval, so rare words and values
+are judged by as much as is known of them; copies of the same surroundings count once. A word
 that yields nearly all of them is removed, one that yields most of them is generalised, wherever it stands.
 """
 
@@ -15,7 +17,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.common import map_batches, read, stored, whole_row
@@ -30,8 +32,8 @@ TERM = re.compile(r"\w{3,}")
 
 #: Words up to so many characters before and after a value count as near it.
 NEAR_CHARS = 80
-#: A word can only give a value away if both stand together in so many different surroundings.
-LEAST_SURROUNDINGS = 3
+#: How many standard errors the share of a word's documents that hold the value is taken below its estimate.
+STANDARD_ERRORS = 1.0
 #: Shares of a value's information from which a word is generalised or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.9
 #: What replaces each kind in a cleaned text.
@@ -132,18 +134,24 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), rows, "term string, documents long", 2000).groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
+def least_share(share: Column, seen: Column) -> Column:
+    """The lower end of Wilson's confidence interval for a share of so many observations."""
+    z = STANDARD_ERRORS**2
+    return (share + z / (2 * seen) - F.sqrt(z * share * (1 - share) / seen + z**2 / (4 * seen * seen))) / (1 + z / seen)
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``value``, ``term`` and the ``kind`` (removed or generalised) of each word that gives a value away."""
     near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
     total = found.count()
     together = near.groupBy("value", "term").agg(F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("row").alias("both"))
-    together = stored(together.where(F.col("surroundings") >= LEAST_SURROUNDINGS), "terms-near-values")
+    together = stored(together, "terms-near-values")
     values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
     terms = document_counts(docs).join(together.select("term").distinct(), "term", "left_semi")
     known = together.join(values, "value").join(terms, "term")
     bits = F.log2(F.lit(total) / F.col("with_value"))
-    yielded = F.log2(F.lit(total) * F.col("both") / (F.col("with_value") * F.col("documents")))
-    share = F.when(bits > 0, yielded / bits)
+    seen = F.col("surroundings") + F.greatest(F.col("documents") - F.col("both"), F.lit(0))
+    share = F.when(bits > 0, 1 + F.log2(least_share(F.least(F.col("both") / F.col("documents"), F.lit(1.0)), seen)) / bits)
     kind = F.when(share >= REMOVE_FROM, KINDS.index("removed")).when(share >= GENERALISE_FROM, KINDS.index("generalised"))
     return known.select("value", "term", kind.alias("kind")).where("kind is not null")
 

@@ -178,5 +178,12 @@ def test_words_that_give_a_value_away_are_removed_everywhere(spark):
     rows = [(i, f"Note {i} by Zebulon zeb@example.org on day{i}." + " filler" * 30 + " Zebulon said") for i in range(8)]
     rows += [(8, "Yesterday ZEBULON called")] + [(i, f"Note {i} on the weather, filler") for i in range(9, 1500)]
     cleaned = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert cleaned[2] == "Note 2 by  [EMAIL] on day2." + " filler" * 30 + "  said"
+    assert cleaned[2] == "Note 2 by  [EMAIL] on [TERM]." + " filler" * 30 + "  said"
     assert cleaned[8] == "Yesterday  called" and cleaned[9] == rows[9][1]
+
+
+def test_a_name_beside_an_address_that_occurs_once_is_judged(spark):
+    # made up for the test: one document with a name and its address
+    rows = [(0, "Zebulon zeb@example.org wrote a note")] + [(i, "They wrote a note on the weather") for i in range(1, 3000)]
+    spans = {r["doc_id"]: r["spans"] for r in personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s["kind"], s["start"]) for s in spans[0]] == [(0, 8), (4, 0)] and not spans[1]
