@@ -119,7 +119,7 @@ def load_facts(store: ParquetTables, obs: DataFrame, load_time) -> LoadReport:
     n = counts.get("placed", 0)
     if n:
         new = C.conform(flagged.where(F.col("_status") == "placed"), C.MEASUREMENT_RULES).select(*FACT_COLUMNS, "date")
-        keyed = C.with_surrogate_key(new, "measurement_id", store.max_key(MEASUREMENTS, "measurement_id"))
+        keyed = C.with_surrogate_key(new, "measurement_id", store.take_keys(MEASUREMENTS, "measurement_id", new))
         store.append(MEASUREMENTS, keyed.withColumn("created_at", F.lit(load_time).cast("timestamp")))
     return LoadReport(MEASUREMENTS, n, counts.get("rejected", 0) + counts.get("orphan", 0))
 
@@ -139,7 +139,7 @@ def load_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadRepor
     """
     days = [r[0] for r in obs.select("date").distinct().collect()]
     rows, n, rejected = _summary_rows(store, obs)
-    keyed = C.with_surrogate_key(rows, "id", store.max_key(AGGREGATES, "id"))
+    keyed = C.with_surrogate_key(rows, "id", store.take_keys(AGGREGATES, "id", rows))
     store.replace_partitions(AGGREGATES, keyed.withColumn("updated_at", F.lit(load_time).cast("timestamp")), days)
     return LoadReport(AGGREGATES, n, rejected)
 
@@ -150,8 +150,8 @@ def upsert_summaries(store: ParquetTables, obs: DataFrame, load_time) -> LoadRep
     stored = store.read(AGGREGATES)
     ids = stored.select(*SUMMARY_KEY, "id")
     merged = rows.join(ids, SUMMARY_KEY, "left").checkpoint()
-    top = store.max_key(AGGREGATES, "id")
-    fresh = C.with_surrogate_key(merged.where(F.col("id").isNull()).drop("id"), "id", top)
+    new = merged.where(F.col("id").isNull()).drop("id")
+    fresh = C.with_surrogate_key(new, "id", store.take_keys(AGGREGATES, "id", new))
     updated = merged.where(F.col("id").isNotNull()).unionByName(fresh)
     updated = updated.withColumn("updated_at", F.lit(load_time).cast("timestamp"))
     days = rows.select("aggregate_date").distinct()

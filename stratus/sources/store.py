@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from stratus.functions import DEFAULT_TZ, local_date_of
 from stratus.schemas import AGGREGATES_TABLE_SCHEMA, CITIES_TABLE_SCHEMA, MEASUREMENTS_TABLE_SCHEMA
+from stratus.sources.tables import read_jdbc
 
 CITIES = "cities"
 MEASUREMENTS = "weather_measurements"
@@ -30,6 +31,17 @@ LAYOUT = {CITIES: None, MEASUREMENTS: "date", AGGREGATES: "aggregate_date"}
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+#: Bits of a surrogate key that number the rows of one partition.
+ROW_BITS = 33
+
+
+def folder(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def day_range(first: str, last: str, tz: str) -> tuple[int, int]:
     """Epoch seconds at which local day ``first`` begins and local day ``last`` ends in ``tz``."""
     midnight = lambda day: int(dt.datetime.combine(day, dt.time(), ZoneInfo(tz)).timestamp())
@@ -100,20 +112,47 @@ class ParquetTables:
         v = self.read(name).agg(F.max(key)).first()[0]
         return int(v) if v is not None else 0
 
+    def take_keys(self, name: str, key: str, rows: DataFrame) -> int:
+        """The largest key given out so far; what ``with_surrogate_key`` gives ``rows`` above it is then taken.
+
+        The high-water mark is the name of an empty file in the table's folder, written before any row
+        that bears such a key, so only the first call after the table's creation reads the key column.
+        One load at a time may take keys.
+        """
+        marks, fs = folder(self.spark, f"{self.path(name)}/_keys")
+        given = [int(st.getPath().getName()) for st in fs.listStatus(marks)] if fs.exists(marks) else []
+        top = max(given) if given else self.max_key(name, key)
+        taken = top + (rows.rdd.getNumPartitions() << ROW_BITS)
+        fs.create(marks.suffix(f"/{taken}")).close()
+        return top
+
 
 class JdbcTables:
     """The served tables in a database over JDBC: appends through Spark's JDBC writer, the day
     replacement as one DELETE on a driver-side connection followed by an append, and a rebuild as a
     truncate that keeps the table's declared types, keys and defaults. Generated keys are left to
-    the database."""
+    the database.
+
+    ``partitions`` above 1 reads a table in so many ranges of its key, between the smallest and largest
+    stored one."""
 
     def __init__(self, spark: SparkSession, url: str, properties: dict, batch_size: int = 10000,
-                 tz: str = DEFAULT_TZ):
+                 tz: str = DEFAULT_TZ, partitions: int = 1):
         self.spark, self.url, self.properties, self.batch_size, self.tz = spark, url, dict(properties), batch_size, tz
+        self.partitions = partitions
+
+    def _table(self, name: str) -> DataFrame:
+        if self.partitions <= 1:
+            return read_jdbc(self.spark, self.url, name, self.properties)
+        key = SCHEMAS[name].fields[0].name
+        lower, upper = read_jdbc(self.spark, self.url, f"(SELECT min({key}), max({key}) FROM {name}) AS ends", self.properties).first()
+        if lower is None:
+            return read_jdbc(self.spark, self.url, name, self.properties)
+        return read_jdbc(self.spark, self.url, name, self.properties, key, int(lower), int(upper) + 1, self.partitions)
 
     def read(self, name: str, with_layout: bool = False, days: list[str] | None = None) -> DataFrame:
         """A whole table; for facts, ``days`` becomes a time range the database filters."""
-        df = self.spark.read.jdbc(self.url, name, properties=self.properties)
+        df = self._table(name)
         if name == MEASUREMENTS and (with_layout or days is not None):
             if days is not None:
                 lo, hi = day_range(min(days), max(days), self.tz) if days else (0, 0)
@@ -163,3 +202,7 @@ class JdbcTables:
     def max_key(self, name: str, key: str) -> int:
         v = self.read(name).agg(F.max(key)).first()[0]
         return int(v) if v is not None else 0
+
+    def take_keys(self, name: str, key: str, rows: DataFrame) -> int:
+        """The largest stored key; the database itself gives new rows their keys."""
+        return self.max_key(name, key)
