@@ -8,6 +8,7 @@ from stratus.functions.columns import (
     haversine_km,
     ingest_stamp,
     is_json_object,
+    is_object_text,
     kelvin_to_celsius,
     local_date,
     local_date_of,
@@ -32,6 +33,7 @@ __all__ = [
     "haversine_km",
     "ingest_stamp",
     "is_json_object",
+    "is_object_text",
     "kelvin_to_celsius",
     "local_date",
     "local_date_of",

@@ -91,6 +91,12 @@ def is_json_object(text) -> Column:
     return names.isNotNull() & strict & one_value(text)
 
 
+def is_object_text(text) -> Column:
+    """Whether text is one JSON object by the grammar alone, which allows repeated names at any depth."""
+    parsed = F.from_json(_col(text), "_corrupt_record string", _PARSE_OPTIONS)
+    return F.json_object_keys(_col(text)).isNotNull() & parsed["_corrupt_record"].isNull() & one_value(text)
+
+
 def whole_object(corrupt, text) -> Column:
     """Whether parsed text was a whole JSON object. A record that parsed cleanly only needs to end
     there; a flagged one (a mistyped field, or not JSON at all) is checked again."""
