@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["topic", "daily", "reports", "collection", "approximate", "loads"]
+MODULES = ["topic", "daily", "reports", "collection", "approximate", "loads", "neighbourhood"]
 JSON_COLUMNS = {"collect_observations": ("value",)}
 ORDERED = {"newest_first"}
 
