@@ -1,4 +1,4 @@
-"""Grouped summaries of observations. Every one is a single hash aggregation with map-side combine."""
+"""Grouped summaries of observations: hash aggregations with map-side combine."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import DEFAULT_TZ, local_hour_of
+from stratus.operators.sums import partial_sum, total_sum, unit_of
 
 
 def daily_summary(obs: DataFrame) -> DataFrame:
@@ -14,27 +15,27 @@ def daily_summary(obs: DataFrame) -> DataFrame:
     Averages are plain per-sample means (not time-weighted), nulls skipped. Temperatures are
     whole degrees before averaging, and ``total_rainfall`` adds the hourly reading once per
     sample, so several samples an hour count it again; both as the pipeline has always done.
+
+    Wind speed and rain have decimals, so they are summed by magnitude first (see
+    :mod:`stratus.operators.sums`): the same rows give the same digits in any order.
     """
-    return obs.groupBy("city_id", F.to_date("date").alias("aggregate_date")).agg(
-        F.avg("temperature_celsius").alias("avg_temperature"),
-        F.max("temperature_celsius").alias("max_temperature"),
-        F.min("temperature_celsius").alias("min_temperature"),
-        F.avg("feels_like_celsius").alias("avg_feels_like"),
-        F.max("feels_like_celsius").alias("max_feels_like"),
-        F.min("feels_like_celsius").alias("min_feels_like"),
-        F.avg("pressure_hpa").alias("avg_pressure"),
-        F.max("pressure_hpa").alias("max_pressure"),
-        F.min("pressure_hpa").alias("min_pressure"),
-        F.avg("humidity_percent").alias("avg_humidity"),
-        F.max("humidity_percent").alias("max_humidity"),
-        F.min("humidity_percent").alias("min_humidity"),
-        F.avg("wind_speed_mps").alias("avg_wind_speed"),
-        F.max("wind_speed_mps").alias("max_wind_speed"),
-        F.min("wind_speed_mps").alias("min_wind_speed"),
-        F.max("wind_gust_mps").alias("max_wind_gust"),
-        F.sum("rain_1h_mm").alias("total_rainfall"),
-        F.count(F.lit(1)).alias("measurement_count"),
-    )
+    types = dict(obs.dtypes)
+    by_unit = [c for c in ("wind_speed_mps", "rain_1h_mm") if types[c] == "double"]
+    units = {c: unit_of(F.col(c)) for c in by_unit}
+    add = lambda c: partial_sum(F.col(c), F.col(f"_{c}")) if c in units else F.sum(c)
+    total = lambda c: total_sum(F.col(f"{c}_sum")) if c in units else F.sum(f"{c}_sum")
+    measures = {"temperature": "temperature_celsius", "feels_like": "feels_like_celsius", "pressure": "pressure_hpa",
+                "humidity": "humidity_percent", "wind_speed": "wind_speed_mps"}
+    partial = [f(c).alias(f"{c}_{n}") for c in measures.values() for n, f in (("sum", add), ("count", F.count), ("max", F.max), ("min", F.min))]
+    parts = obs.withColumns({f"_{c}": u for c, u in units.items()}).groupBy(
+        "city_id", F.to_date("date").alias("aggregate_date"), *[f"_{c}" for c in units]
+    ).agg(*partial, F.max("wind_gust_mps").alias("gust"), add("rain_1h_mm").alias("rain_1h_mm_sum"), F.count(F.lit(1)).alias("rows"))
+    columns = []
+    for name, c in measures.items():
+        mean = F.when(F.sum(f"{c}_count") > 0, total(c) / F.sum(f"{c}_count"))
+        columns += [mean.alias(f"avg_{name}"), F.max(f"{c}_max").alias(f"max_{name}"), F.min(f"{c}_min").alias(f"min_{name}")]
+    return parts.groupBy("city_id", "aggregate_date").agg(
+        *columns, F.max("gust").alias("max_wind_gust"), total("rain_1h_mm").alias("total_rainfall"), F.sum("rows").alias("measurement_count"))
 
 
 def daily_summary_stamped(obs: DataFrame, computed_at) -> DataFrame:
