@@ -22,7 +22,6 @@ from stratus.functions.columns import (
     place_url,
     primary_condition,
     round_coordinate,
-    whole_object,
 )
 
 __all__ = [
@@ -47,5 +46,4 @@ __all__ = [
     "place_url",
     "primary_condition",
     "round_coordinate",
-    "whole_object",
 ]

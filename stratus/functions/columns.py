@@ -42,20 +42,23 @@ def _with_variants(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-_CORRUPT = T.StructField("_corrupt_record", T.StringType())
-_PARSE_SCHEMA = T.StructType(_with_variants(PAYLOAD_SCHEMA).fields + [_CORRUPT])
+_PAYLOADS = T.ArrayType(_with_variants(PAYLOAD_SCHEMA))
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                   "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_payload(text) -> Column:
-    """One permissive parse against the payload schema plus ``_corrupt_record``, the raw text of
-    any record the parser could not read cleanly (a mistyped field, or text that is not JSON).
+    """Text read once against the payload schema; null unless it is one whole JSON object.
 
+    Parsers stop at the end of the first value, so the text is read as the first element of an array
+    whose second element holds the text's own hash: anything after the object takes the hash's place.
     A field whose JSON type does not fit its column is null on its own. Text fields are variants,
     which :func:`payload_field` turns into strings.
     """
-    return F.from_json(_col(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    own_hash = F.xxhash64(_col(text))
+    array = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',{"dt":'), own_hash.cast("string"), F.lit("}]")), _PAYLOADS, _PARSE_OPTIONS)
+    whole = lambda a: (F.size(a) == 2) & (F.get(a, 1)["dt"] == own_hash)
+    return F.get(F.transform(F.array(array), lambda a: F.when(whole(a), F.get(a, 0))), 0)
 
 
 def payload_field(value, kind: T.DataType) -> Column:
@@ -97,12 +100,6 @@ def is_object_text(text) -> Column:
     return F.json_object_keys(_col(text)).isNotNull() & parsed["_corrupt_record"].isNull() & one_value(text)
 
 
-def whole_object(corrupt, text) -> Column:
-    """Whether parsed text was a whole JSON object. A record that parsed cleanly only needs to end
-    there; a flagged one (a mistyped field, or not JSON at all) is checked again."""
-    return F.when(_col(corrupt).isNull(), one_value(text)).otherwise(is_json_object(text))
-
-
 def primary_condition(weather, field: str) -> Column:
     """A field of the first weather element; null when the array is null or empty (any ANSI mode)."""
     return F.get(_col(weather), 0).getField(field)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import as_text, as_valid_text, is_json_object, local_date_of, parsed_payload, payload_field, whole_object
+from stratus.functions import as_text, as_valid_text, is_json_object, local_date_of, parsed_payload, payload_field
 from stratus.schemas import KNOWN_PAYLOAD_KEYS, PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 ORDER_COLUMNS = ["broker_time", "partition", "offset"]
@@ -20,13 +20,11 @@ def with_payload(records: DataFrame, keep: list) -> DataFrame:
 
     The parse runs inside a generator (``inline`` of a one-element array), which the optimizer
     never copies into filters or other projections, so each value is parsed exactly once however
-    many fields and predicates read it; so does the check of the whole text. Fields of text that is not a whole JSON object are nulled.
+    many fields and predicates read it. Fields of text that is not a whole JSON object are null.
     """
-    staged = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(parsed_payload(as_text("value")))))
-    whole = whole_object(F.col("_corrupt_record"), as_text("_value"))
-    out_keep = [n for n in staged.columns if n not in PAYLOAD_FIELDS and n not in ("_value", "_corrupt_record")]
-    checked = staged.select("*", F.explode(F.array(whole)).alias("_whole"))
-    return checked.select(*out_keep, *[F.when(F.col("_whole"), payload_field(f.name, f.dataType)).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
+    parsed = records.select(*keep, F.inline(F.array(parsed_payload(as_text("value")))))
+    kept = [n for n in parsed.columns if n not in PAYLOAD_FIELDS]
+    return parsed.select(*kept, *[payload_field(f.name, f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
 
 
 def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
