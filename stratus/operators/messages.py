@@ -67,39 +67,30 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return split.where(~F.col("usable")).select("partition", "offset", "broker_time", "reason", "raw_text")
 
 
-def mark_late(records: DataFrame, lateness_seconds: int = 600, bucket_seconds: int = 300,
-              usable: Column | None = None) -> DataFrame:
+def arrival_ranges(records: DataFrame) -> DataFrame:
+    """The records with ``_range``, the number of their slice of the arrival order, in slices of about equal size."""
+    return records.repartitionByRange(*ORDER_COLUMNS).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def mark_late(records: DataFrame, lateness_seconds: int = 600, usable: Column | None = None) -> DataFrame:
     """Flag records that a stream with ``lateness_seconds`` of allowed lateness may drop.
 
     Records are taken in arrival order (broker time, partition, offset); only usable ones (all,
     unless ``usable`` is given) count. For each, ``max_seen_dt`` is the largest ``dt`` among the
-    usable records before it; a usable record is late when ``dt <= max_seen_dt - lateness``. The
-    running maximum is computed in levels so no task ever holds the whole topic: one window pass
-    per arrival-time bucket gives the in-bucket running maximum and the bucket's maximum; prefix
-    maxima over the bucket maxima of each day, and over one row per day, carry earlier ones in.
+    usable records before it; a usable record is late when ``dt <= max_seen_dt - lateness``.
+
+    The records are dealt into ranges of arrival order, whose borders Spark samples so that all hold
+    about as many, however crowded a minute is. A running maximum within each range and the maxima of
+    the ranges before it give the result.
     """
     ok = F.lit(True) if usable is None else usable
-    bucket = F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    b = records.withColumn("_bucket", bucket).withColumn("_dt", F.when(ok, F.col("dt")))
-    ordered = Window.partitionBy("_bucket").orderBy(*ORDER_COLUMNS)
-    windowed = b.select(
-        "*",
-        F.max("_dt").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_bucket"),
-        F.max("_dt").over(Window.partitionBy("_bucket")).alias("_bucket_max"),
-        (F.row_number().over(ordered) == 1).alias("_first"),
-    )
-    per_day = 86400 // bucket_seconds
-    buckets = windowed.where("_first").select("_bucket", "_bucket_max", F.floor(F.col("_bucket") / per_day).alias("_day"))
-    days = buckets.groupBy("_day").agg(F.max("_bucket_max").alias("_day_max")).select(
-        "_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day")
-    )
-    in_day = Window.partitionBy("_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = buckets.join(days, "_day").select(
-        "_bucket", F.greatest(F.col("_before_day"), F.max("_bucket_max").over(in_day)).alias("_prior_max")
-    )
-    m = windowed.join(prior, "_bucket").withColumn("max_seen_dt", F.greatest(F.col("_prior_max"), F.col("_in_bucket")))
+    ranges = arrival_ranges(records).withColumn("_dt", F.when(ok, F.col("dt")))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    prior = ranges.groupBy("_range").agg(F.max("_dt").alias("_max")).select("_range", F.max("_max").over(before).alias("_prior"))
+    running = F.max("_dt").over(Window.partitionBy("_range").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, -1))
+    seen = ranges.withColumn("_running", running).join(prior, "_range").withColumn("max_seen_dt", F.greatest("_prior", "_running"))
     late = F.coalesce(ok & (F.col("dt") <= F.col("max_seen_dt") - F.lit(lateness_seconds)), F.lit(False))
-    return m.drop("_bucket", "_dt", "_in_bucket", "_bucket_max", "_first", "_prior_max").withColumn(
+    return seen.drop("_range", "_dt", "_running", "_prior").withColumn(
         "is_late", late).withColumn("lag_seconds", (F.col("max_seen_dt") - F.col("dt")).cast("long"))
 
 

@@ -112,7 +112,7 @@ def test_lateness_matches_a_running_maximum(spark, data):
     rows = [(BASE + dt.timedelta(seconds=a), p, i, 1_772_300_000 + a + off) for i, (a, p, off) in enumerate(data)]
     df = spark.createDataFrame(rows, "broker_time timestamp, partition int, offset long, dt long")
     got = {r.offset: (r.is_late, r.lag_seconds if r.is_late else None)
-           for r in M.mark_late(df, 600, bucket_seconds=3600).collect()}
+           for r in M.mark_late(df.repartition(3), 600).collect()}
     expected, best = {}, None
     for b, p, o, d in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         late = best is not None and d <= best - 600
@@ -121,6 +121,20 @@ def test_lateness_matches_a_running_maximum(spark, data):
     assert got == expected
 
 
+def test_a_crowded_minute_is_spread_over_many_ranges(spark):
+    from stratus.operators import messages as M
+
+    df = spark.range(20_000).select(F.lit(BASE).alias("broker_time"), F.lit(0).alias("partition"), F.col("id").alias("offset"), (F.col("id") % 5000).alias("dt"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in M.arrival_ranges(df).groupBy("_range").count().collect()]
+        late = M.mark_late(df, 600).where("is_late").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) < 5000
+    assert late == 3 * 4400  # from the second round on, dt up to 4399 lies 600 behind the largest
+
+
 @SETTINGS
 @given(data=rows)
 def test_trailing_day_sum_matches_brute_force(spark, data):
