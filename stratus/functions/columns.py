@@ -42,25 +42,31 @@ def _with_variants(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-_PAYLOADS = T.ArrayType(_with_variants(PAYLOAD_SCHEMA))
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_payload(text) -> Column:
-    """Text read once against the payload schema; null unless it is one whole JSON object.
+def _whole_object(text, fields: T.StructType) -> Column:
+    """``fields`` (a bigint ``dt`` among them) of text that is one whole JSON object, else null, in one parse.
 
     Parsers stop at the end of the first value, so the text is read as the first element of an array
     whose second element holds the text's own hash: anything after the object takes the hash's place.
-    A field whose JSON type does not fit its column is null on its own. Text fields are variants,
-    which :func:`payload_field` turns into strings.
     """
     own_hash = F.xxhash64(_col(text))
-    array = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',{"dt":'), own_hash.cast("string"), F.lit("}]")), _PAYLOADS, _PARSE_OPTIONS)
+    marked = F.concat(F.lit("["), _col(text), F.lit(',{"dt":'), own_hash.cast("string"), F.lit("}]"))
+    array = F.from_json(marked, T.ArrayType(fields), _PARSE_OPTIONS)
     whole = lambda a: (F.size(a) == 2) & (F.get(a, 1)["dt"] == own_hash)
     return F.get(F.transform(F.array(array), lambda a: F.when(whole(a), F.get(a, 0))), 0)
 
 
+def parsed_payload(text) -> Column:
+    """Text read against the payload schema; null unless it is one whole JSON object.
+
+    A field whose JSON type does not fit its column is null on its own. Text fields are variants,
+    which :func:`payload_field` turns into strings.
+    """
+    return _whole_object(text, _with_variants(PAYLOAD_SCHEMA))
+
+
 def payload_field(value, kind: T.DataType) -> Column:
     """A field of :func:`parsed_payload` in its declared type; text that was not a JSON string is null."""
     value = _col(value)
@@ -96,8 +102,7 @@ def is_json_object(text) -> Column:
 
 def is_object_text(text) -> Column:
     """Whether text is one JSON object by the grammar alone, which allows repeated names at any depth."""
-    parsed = F.from_json(_col(text), "_corrupt_record string", _PARSE_OPTIONS)
-    return F.json_object_keys(_col(text)).isNotNull() & parsed["_corrupt_record"].isNull() & one_value(text)
+    return _whole_object(text, T.StructType([PAYLOAD_SCHEMA["dt"]])).isNotNull()
 
 
 def primary_condition(weather, field: str) -> Column:
