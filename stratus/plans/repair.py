@@ -1,4 +1,4 @@
-"""Correcting stored daily summaries from the stored facts.
+"""Correcting the served tables: daily summaries from the stored facts, and facts from a replay of the topic.
 
 A summary goes stale when facts arrive after it was computed, and an interrupted load can leave a day
 without one. The repair recomputes summaries from the facts and changes only rows whose values differ:
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from stratus.functions import DEFAULT_TZ, local_date_of
 from stratus.operators import contracts as C
 from stratus.operators import summaries as S
-from stratus.plans.loads import LOAD_TIME, SUMMARY_KEY, deduplicated_served, seed_store
-from stratus.schemas import SUMMARY_MEASURES
+from stratus.plans.loads import FACT_KEY, LOAD_TIME, SUMMARY_KEY, conformed_facts, deduplicated_served, load_cities, seed_store
+from stratus.plans.topic import observations
+from stratus.schemas import FACT_COLUMNS, SUMMARY_MEASURES
 from stratus.session import scratch_path
-from stratus.sources.store import AGGREGATES, MEASUREMENTS, ParquetTables
+from stratus.sources.store import AGGREGATES, CITIES, MEASUREMENTS, ParquetTables
 
 #: Wide enough that a mean is rounded only once, to its stored type.
 EXACT = "decimal(24,14)"
@@ -107,6 +108,48 @@ def write_changes(store: ParquetTables, found: DataFrame, days: list[str], load_
     ), days)
 
 
+def correct_facts(store: ParquetTables, obs: DataFrame, load_time) -> None:
+    """Bring the stored facts in line with ``obs``, a replay of the whole topic.
+
+    Of facts stored several times the one with the lowest id stays. Facts that the replay accepts take its
+    values and keep their id and load time, those that it lacks keep their values, and new ones are added
+    if their city is stored. Only days with a change are written.
+    """
+    values = [c for c in FACT_COLUMNS if c not in FACT_KEY]
+    stored = store.read(MEASUREMENTS, with_layout=True)
+    old = stored.groupBy("date", *FACT_KEY).agg(
+        F.min_by(F.struct(*values), F.col("measurement_id")).alias("old"), F.min_by(F.struct("measurement_id", "created_at"), F.col("measurement_id")).alias("id"), F.count(F.lit(1)).alias("copies"))
+    new = conformed_facts(obs).select("date", *FACT_KEY, F.struct(*values).alias("new"))
+    cities = store.read(CITIES).select("city_id", F.lit(True).alias("placed"))
+    both = old.join(new, ["date", *FACT_KEY], "full_outer").join(cities, "city_id", "left").where("old IS NOT NULL OR placed")
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{v}").eqNullSafe(F.col(f"new.{v}")) for v in values])
+    found = both.withColumn("changed", F.col("old").isNull() | (F.col("copies") > 1) | (F.col("new").isNotNull() & ~same)).checkpoint()
+    days = [r[0] for r in found.where("changed").select("date").distinct().collect()]
+    if not days:
+        return
+    rows = found.where(F.col("date").isin(days))
+    fresh = F.monotonically_increasing_id() + store.take_keys(MEASUREMENTS, "measurement_id", rows) + 1
+    store.replace_partitions(MEASUREMENTS, rows.select(
+        F.coalesce("id.measurement_id", fresh).alias("measurement_id"), *FACT_KEY,
+        *[F.when(F.col("new").isNull(), F.col(f"old.{v}")).otherwise(F.col(f"new.{v}")).alias(v) for v in values],
+        F.coalesce("id.created_at", F.lit(load_time).cast("timestamp")).alias("created_at"),
+    ))
+
+
+def reprocess(store: ParquetTables, obs: DataFrame, load_time) -> None:
+    """Correct all served tables by a replay: new cities, then facts, then the summaries that follow from them."""
+    load_cities(store, obs)
+    correct_facts(store, obs, load_time)
+    repair_summaries(store, load_time)
+
+
+def reprocess_served_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored facts after a replay of the whole topic has corrected the served tables."""
+    store = seed_store(spark, tables_dir, scratch_path(spark, "served"))
+    reprocess(store, observations(spark, tables_dir).checkpoint(), LOAD_TIME)
+    return store.read(MEASUREMENTS)
+
+
 def repair_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored summaries after a repair from the stored facts."""
     store = seed_store(spark, tables_dir, scratch_path(spark, "served"), (MEASUREMENTS, AGGREGATES))

@@ -44,6 +44,29 @@ def test_repair_removes_and_reports_what_does_not_fit(spark, scratch, sf001):
     assert store.read(AGGREGATES).where("city_id = 77").isEmpty()
 
 
+def test_replay_corrects_the_facts_and_then_changes_nothing(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = loads.seed_store(spark, tables, f"{scratch}/served")
+    stored = {}
+    for r in store.read(MEASUREMENTS).orderBy("measurement_id").collect():
+        stored.setdefault((r.city_id, r.timestamp), r)
+    obs = loads.observations(spark, tables).checkpoint()
+    repair.reprocess(store, obs, T)
+    accepted = {(r.city_id, r.timestamp): r for r in loads.conformed_facts(obs).drop("date").collect()}
+    cities = {r.city_id for r in store.read(CITIES).collect()}
+    found = store.read(MEASUREMENTS).collect()
+    assert {(r.city_id, r.timestamp) for r in found} == set(stored) | {k for k in accepted if k[0] in cities} and len(found) == len({(r.city_id, r.timestamp) for r in found})
+    top = max(r.measurement_id for r in stored.values())
+    for r in found:
+        key = (r.city_id, r.timestamp)
+        assert r[1:-1] == (tuple(accepted[key]) if key in accepted else stored[key][1:-1])
+        assert (r.measurement_id, r.created_at) == (stored[key].measurement_id, stored[key].created_at) if key in stored else r.measurement_id > top
+    everything = lambda: [sorted(map(str, store.read(n).collect())) for n in (CITIES, MEASUREMENTS, AGGREGATES)]
+    before = everything()
+    repair.reprocess(store, obs, T + dt.timedelta(days=1))
+    assert everything() == before
+
+
 def expected_tables(spark, tables):
     """What the three tables hold in the end, by batch steps over the whole topic."""
     records = spark.read.parquet(f"{tables}/weather_messages.parquet")
