@@ -58,3 +58,46 @@ def temperature_departures(obs: DataFrame, km: float = 200.0, degrees: float = 1
     far = F.abs(F.col("difference") - F.col("usual_difference")) >= degrees - SLACK
     return compared.join(usual, "city_id").where(far).select(
         "city_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "temperature", "neighbours", "difference", "usual_difference")
+
+
+def rain_systems(obs: DataFrame, km: float = 200.0) -> DataFrame:
+    """Rain at neighbouring cities in adjoining hours, joined into systems however long the chain.
+
+    A wet hour is one in which a city's latest reading reports rain. Its number counts hours first and
+    then cities, so the smallest number of a system names its first hour and the first city in it.
+    """
+    cities = city_positions(obs).checkpoint()
+    latest = obs.join(cities.select("city_id"), "city_id", "left_semi").groupBy("city_id", hour_of("timestamp")).agg(
+        F.max_by("rain_1h_mm", "timestamp").alias("rain"))
+    number = F.shiftleft("hour", 32) + F.col("city_id").cast("long") + F.lit(1 << 31)
+    wet = latest.where("rain > 0").withColumn("node", number).checkpoint()
+    itself = cities.select("city_id", F.col("city_id").alias("neighbour_id"))
+    near = neighbours(cities, km).unionByName(itself)
+    reached = wet.select("city_id", "hour", F.col("node").alias("a")).join(near, "city_id").select(
+        F.col("neighbour_id").alias("city_id"), F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"), "a")
+    links = reached.join(wet.select("city_id", "hour", F.col("node").alias("b")), ["city_id", "hour"]).select("a", "b")
+    systems = wet.join(connected(links), "node").groupBy("root").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.count_distinct("city_id").alias("cities"),
+        F.count(F.lit(1)).alias("wet_hours"), F.sum("rain").alias("rainfall"))
+    start = lambda hour: F.timestamp_seconds(F.col(hour) * 3600)
+    return systems.select(
+        (F.col("root") - F.shiftleft("first", 32) - F.lit(1 << 31)).cast("int").alias("first_city_id"),
+        start("first").alias("start_hour"), start("last").alias("end_hour"), "cities", "wet_hours", "rainfall")
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected with, for links ``a``-``b`` given in both directions.
+
+    Each round hands every node the smallest root next to it and then follows that root's own root, so a
+    chain takes about as many rounds as the logarithm of its length.
+    """
+    links = links.checkpoint()
+    roots = links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("root")).checkpoint()
+    while True:
+        beside = links.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("low"))
+        lower = roots.join(beside, "node").select("node", "root", F.least("root", "low").alias("low")).checkpoint()
+        beyond = lower.select(F.col("node").alias("low"), F.col("low").alias("next"))
+        moved = lower.join(beyond, "low").select("node", F.col("next").alias("root"), (F.col("next") < F.col("root")).alias("moved")).checkpoint()
+        roots = moved.select("node", "root")
+        if moved.where("moved").isEmpty():
+            return roots

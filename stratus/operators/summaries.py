@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import DEFAULT_TZ, local_hour_of
+from stratus.functions import DEFAULT_TZ, local_date_of, local_hour_of
 from stratus.operators.sums import partial_sum, total_sum, unit_of
 
 
@@ -126,3 +126,33 @@ def country_daily_rollup(obs: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 0, "country_day").when(F.col("_gid") == 1, "country").otherwise("all")
     return out.select(level.alias("level"), "country_code", "date", "observations", "cities", "avg_temperature")
+
+
+def hour_balanced_climate(flat: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily mean temperature and rainfall per city in which every hour weighs the same.
+
+    ``flat`` holds deduplicated observations without filled defaults. A day's temperature is the mean of
+    its hourly means, and an hour's rain is that of its latest reading, so frequent polling changes
+    neither. Temperatures beyond 60 degrees count as missing, missing rain as none.
+    """
+    plausible = F.when(F.col("temperature_celsius").between(-60, 60), F.col("temperature_celsius"))
+    hourly = flat.groupBy("city_id", "date", local_hour_of("timestamp", tz).alias("hour")).agg(
+        F.avg(plausible).alias("temperature"), F.max_by("rain_1h_mm", "timestamp").alias("rain"))
+    return hourly.groupBy("city_id", "date").agg(
+        F.count(F.lit(1)).alias("hours"), F.count("temperature").alias("temperature_hours"),
+        F.avg("temperature").alias("avg_temperature"), F.sum(F.coalesce("rain", F.lit(0.0))).alias("rainfall"))
+
+
+def run_losses(arrived: DataFrame, run_hour: int = 23, tz: str = DEFAULT_TZ) -> DataFrame:
+    """What a nightly load at ``run_hour`` misses of each city's day, and how that shifts the day's figures.
+
+    ``arrived`` holds observations with ``arrival``, when their first copy reached the topic.
+    """
+    day, hour = local_date_of("arrival", tz), local_hour_of("arrival", tz)
+    missed = (day > F.col("date")) | (day == F.col("date")) & (hour >= run_hour)
+    rows = arrived.withColumn("missed", missed)
+    loaded = lambda c: F.when(~F.col("missed"), F.col(c))
+    return rows.groupBy("city_id", "date").agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if("missed").alias("missed"),
+        F.avg("temperature_celsius").alias("avg_temperature"), F.avg(loaded("temperature_celsius")).alias("loaded_avg_temperature"),
+        F.sum("rain_1h_mm").alias("total_rainfall"), F.sum(loaded("rain_1h_mm")).alias("loaded_total_rainfall"))

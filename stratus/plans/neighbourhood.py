@@ -17,6 +17,11 @@ def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFra
     return N.temperature_departures(observations(spark, tables_dir).checkpoint())
 
 
+def rain_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when did connected rain begin, how far did it spread, and how much fell?"""
+    return N.rain_systems(observations(spark, tables_dir).checkpoint())
+
+
 #: Neighbouring cities by their distance, each pair of cities compared.
 NEAR_CTE = """, position AS (
   SELECT city_id, radians(latitude) AS lat, radians(longitude) AS lon FROM obs WHERE latitude IS NOT NULL AND longitude IS NOT NULL

@@ -15,7 +15,7 @@ from stratus.operators import observations as O
 from stratus.operators import sequences as Q
 from stratus.operators import summaries as S
 from stratus.plans.sql_common import OBSERVATIONS_CTE, daily_summary_select, local_hour_sql
-from stratus.plans.topic import observations
+from stratus.plans.topic import messages, observations
 from stratus.sources.tables import read_snapshot
 
 
@@ -110,6 +110,17 @@ def pressure_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hour_balanced_daily_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature and rain per city, free of uneven polling and filled defaults."""
+    return S.hour_balanced_climate(O.deduplicate(O.usable_observations(messages(spark, tables_dir), keep_order=True)))
+
+
+def daily_run_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the nightly load at 23:00 never sees of each city's day."""
+    flat = O.usable_observations(messages(spark, tables_dir), keep_order=True).withColumn("arrival", F.col("broker_time"))
+    return S.run_losses(O.fill_defaults(O.deduplicate(flat)))
+
+
 def daily_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = S.daily_summary(observations(spark, tables_dir)).select("city_id", "aggregate_date", "avg_temperature")
     means = summary.groupBy("city_id").agg(F.avg("avg_temperature").alias("city_mean"))
@@ -492,3 +503,23 @@ SELECT city_id, min(aggregate_date) AS start_date, max(aggregate_date) AS end_da
   CAST(count(*) AS INTEGER) AS days, sum(total_rainfall) AS rainfall
 FROM r GROUP BY city_id, grp
 """
+
+_LOCAL = "make_timestamp(epoch_us({}) + 25200000000)"
+
+HOUR_BALANCED_DAILY_CLIMATE_SQL = OBSERVATIONS_CTE + """, first AS (
+  SELECT *, hour(""" + _LOCAL.format('"timestamp"') + """) AS h FROM usable
+  QUALIFY row_number() OVER (PARTITION BY city_id, dt ORDER BY broker_time, "partition", "offset") = 1),
+hourly AS (
+  SELECT city_id, date, h, avg(temperature_celsius) FILTER (WHERE temperature_celsius BETWEEN -60 AND 60) AS t,
+    coalesce(arg_max_null(rain_1h_mm, dt), 0) AS r FROM first GROUP BY ALL)
+SELECT city_id, date, count(*) AS hours, count(t) AS temperature_hours, avg(t) AS avg_temperature, sum(r) AS rainfall FROM hourly GROUP BY ALL
+"""
+
+DAILY_RUN_LOSSES_SQL = OBSERVATIONS_CTE + """, first AS (
+  SELECT *, strftime(""" + _LOCAL.format("broker_time") + """, '%Y-%m-%d %H') >= date || ' 23' AS late FROM filled
+  QUALIFY row_number() OVER (PARTITION BY city_id, dt ORDER BY broker_time, "partition", "offset") = 1)
+SELECT city_id, date, count(*) AS observations, count(*) FILTER (WHERE late) AS missed,
+  avg(temperature_celsius) AS avg_temperature, avg(temperature_celsius) FILTER (WHERE NOT late) AS loaded_avg_temperature,
+  sum(rain_1h_mm) AS total_rainfall, sum(rain_1h_mm) FILTER (WHERE NOT late) AS loaded_total_rainfall
+FROM first GROUP BY ALL
+"""

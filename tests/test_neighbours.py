@@ -36,6 +36,28 @@ def test_only_the_odd_hour_of_a_cool_town_is_suspect(spark):
     assert [(r.city_id, r.difference, r.usual_difference) for r in N.temperature_departures(obs).collect()] == [(3, -3.0, -18.0)]
 
 
+def test_rain_systems_are_those_of_brute_force(spark):
+    rng = random.Random(12)
+    towns = [(-5 if c == 0 else c, 10 + 1.5 * c, 100.0) for c in range(12)]  # a chain: each town's neighbours are the next ones
+    rain = {(c, h): rng.choice([0.0, 0.0, 0.0, 0.5]) for c, *_ in towns for h in range(40)} | {(3, h): 1.0 for h in range(100, 180)}
+    spots = {c: (lat, lon) for c, lat, lon in towns}
+    rows = [(c, *spots[c], at_hour(h) + m, r if m else 9.0) for (c, h), r in rain.items() for m in (0, 1800)] + [(99, None, 1.0, at_hour(0), 5.0)]
+    obs = spark.createDataFrame(rows, "city_id int, latitude double, longitude double, s long, rain_1h_mm double").withColumn("timestamp", F.timestamp_seconds("s"))
+    left, expected = {k for k, r in rain.items() if r > 0}, set()
+    while left:
+        system, edge = set(), [left.pop()]
+        while edge:
+            c, h = edge.pop()
+            system.add((h, c))
+            near = {(d, g) for d, g in left if abs(g - h) <= 1 and distance(spots[c], spots[d]) <= 200}
+            left -= near
+            edge += near
+        start, first = min(system)
+        expected.add((first, at_hour(start), at_hour(max(system)[0]), len({c for _, c in system}), len(system), round(sum(rain[c, h] for h, c in system), 6)))
+    found = N.rain_systems(obs).select("first_city_id", F.unix_seconds("start_hour"), F.unix_seconds("end_hour"), "cities", "wet_hours", F.round("rainfall", 6)).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def at_hour(hour):
     return 1772330400 + 3600 * hour
 
