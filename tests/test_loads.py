@@ -141,3 +141,16 @@ def test_loaded_values_and_refused_facts_stored_twice(spark, scratch):
 def test_local_days_as_a_range_of_instants():
     first, end = day_range("2024-01-02", "2024-01-03", "Asia/Ho_Chi_Minh")
     assert (first, end) == (1704128400, 1704128400 + 2 * 86400)
+
+
+def test_rebuilt_summary_table_holds_this_run_only(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = loads.seed_store(spark, tables, os.path.join(scratch, "served"))
+    obs = observations(spark, tables).checkpoint()
+    loads.rebuild_summaries(store, obs, T)
+    cities = {r.city_id for r in store.read(CITIES).collect()}
+    expected = sorted(str(tuple(r)) for r in loads.conformed_summary(obs).collect() if r.city_id in cities)
+    found = store.read(AGGREGATES)
+    assert found.schema == SCHEMAS[AGGREGATES]
+    assert sorted(str(tuple(r)) for r in found.drop("id", "updated_at").collect()) == expected
+    assert found.where(F.col("updated_at") == F.lit(T)).select("id").distinct().count() == len(expected) > 0
