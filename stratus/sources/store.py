@@ -91,8 +91,8 @@ class ParquetTables:
         return w.partitionBy(part) if part else w
 
     def create(self, name: str, df: DataFrame) -> None:
-        """Create (or wholly replace) a table from ``df``; its declared types are kept."""
-        self._writer(name, df).mode("overwrite").parquet(self.path(name))
+        """Create (or wholly replace) a table from ``df``; its declared types are kept, its high-water mark isn't."""
+        self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df).mode("append").parquet(self.path(name))

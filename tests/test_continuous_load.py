@@ -145,6 +145,8 @@ def test_keys_come_from_the_high_water_mark(spark, scratch, monkeypatch):
     rows = spark.range(10, numPartitions=2).select(F.col("id").cast("int").alias("city_id"), F.lit(T).alias("timestamp"))
     store.create(MEASUREMENTS, spark.createDataFrame([], SCHEMAS[MEASUREMENTS]))
     assert store.take_keys(MEASUREMENTS, "measurement_id", rows) == 0
-    monkeypatch.setattr(store, "max_key", None)  # not read again
+    monkeypatch.setattr(store, "max_key", lambda *a: 5)  # not read again
     assert store.take_keys(MEASUREMENTS, "measurement_id", rows) == 2 << 33
     assert store.take_keys(MEASUREMENTS, "measurement_id", rows) == 4 << 33
+    store.create(MEASUREMENTS, spark.createDataFrame([], SCHEMAS[MEASUREMENTS]))
+    assert store.take_keys(MEASUREMENTS, "measurement_id", rows) == 5  # a new table has no mark
