@@ -1,14 +1,15 @@
 """Documents that contain a benchmark item, found by SimHash over windows as long as the item.
 
-A window can only be similar to an item if they share a shingle, so windows are laid where one shared
-shingle falls on its place in the item. Each window gets a 64-bit SimHash of its shingles. The items'
-fingerprints are indexed in five blocks: within ``RADIUS`` differing bits some block has at most three
-errors, of which the index stores two and the search tries one. What the index returns is confirmed by
-the exact similarity of both sets of shingles, weighted by how often each occurs.
+A window is laid wherever enough of its shingles occur in items of its length, whichever items and in
+whatever order. Each window gets a 64-bit SimHash of its shingles, and an index of the items' fingerprints
+tells which items it may hold: it cuts them into five blocks, of which, within ``RADIUS`` differing bits,
+some block has at most three errors; the index stores two and the search tries one. The exact similarity
+of both sets of shingles, weighted by how often each occurs, then decides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,11 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 BROADCAST_ROWS = 1_000_000
 
 
+def text_key() -> Column:
+    """Tells texts apart; equal texts hold the same items."""
+    return F.md5(text_of()).alias("text_key")
+
+
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of the lower-cased text's shingles in order; a shorter text has one of all its words."""
     starts = lambda w: F.slice(w, 1, F.when(F.size(w) > size, F.size(w) - size + 1).otherwise(F.least(F.size(w), F.lit(1))))
@@ -58,52 +64,79 @@ def similarity(left: Column, right: Column) -> Column:
     return let(common, lambda c: c / (F.size(left) + F.size(right) - c))
 
 
-def small(df: DataFrame) -> bool:
-    return df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-
-
 def to_all(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else as it is."""
-    return F.broadcast(df) if small(df) else df
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def windows_over(at: Column, length: Column, total: Column, least: float) -> Column:
+    """Where a text's windows of ``length`` shingles start and how wide they are, given the sorted places
+    ``at`` of shingles that items have, and the text's ``total`` shingles.
+
+    Two sets of n and m shingles as similar as ``least`` share ``least / (1 + least) * (n + m)``. Moving a
+    window past a shingle that no item has never makes it less similar, so windows start at one of the places.
+    A text may also begin inside an item: such windows start with the text and end at one of the places.
+    """
+    needed = lambda width: F.greatest(F.ceil((length + width) * (least / (1 + least)) - 1e-9).cast("int"), F.lit(1))
+    width = lambda start: F.least(length, total - start)
+    full = F.filter(at, lambda start, i: F.get(at, i + needed(width(start)) - 1) < start + length)
+    cut = F.filter(at, lambda end, i: (end + 1 < length) & (i + 1 >= needed(end + 1)))
+    span = lambda start, wide: F.struct(start.alias("start"), wide.alias("width"))
+    return F.array_distinct(F.concat(F.transform(full, lambda x: span(x, width(x))), F.transform(cut, lambda x: span(F.lit(0), x + 1))))
 
 
-def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows of the rows of ``docs`` laid over ``items`` where they share a shingle.
+def item_windows(docs: DataFrame, items: DataFrame, size: int, least: float) -> DataFrame:
+    """The windows to compare with ``items``, whose shingles have ``size`` words, once for each different text.
 
-    ``row`` numbers the rows, ``start`` is the window's first word, ``hashes`` its shingles. With a benchmark
-    too large to broadcast, single shingles are shuffled to find the starts, and whole texts only once.
+    Single shingles are joined first; only texts with enough of them are read again to cut the windows.
     """
-    places = items.select("item_id", F.size("item_hashes").alias("length"), F.posexplode("item_hashes").alias("at", "hash"))
-    start = (F.col("found") - F.col("at")).alias("start")
-    marked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), shingles(text_of()).alias("all"))
-    if small(places):
-        each = marked.select("doc_id", "row", "all", F.posexplode("all").alias("found", "hash"))
-        shared = each.join(F.broadcast(places), "hash").select("doc_id", "row", "all", "item_id", "length", start)
-    else:
-        marked = stored(marked, "document-shingles")
-        each = marked.select("row", F.posexplode("all").alias("found", "hash"))
-        shared = marked.join(each.join(places, "hash").select("row", "item_id", "length", start).distinct(), "row")
-    window = F.slice("all", F.greatest("start", F.lit(0)) + 1, F.col("length") + F.least("start", F.lit(0)))
-    return shared.select("doc_id", "row", "item_id", "start", window.alias("hashes")).dropDuplicates(["row", "item_id", "start"])
+    known = items.select("length", F.explode("item_hashes").alias("hash")).distinct()
+    texts = docs.select(text_key(), text_of().alias("text"))
+    every = texts.select("text_key", shingles(F.col("text"), size).alias("all"))
+    each = every.select("text_key", F.size("all").alias("total"), F.posexplode("all").alias("place", "hash"))
+    places = each.join(to_all(known), "hash").groupBy("text_key", "total", "length").agg(F.array_sort(F.collect_set("place")).alias("at"))
+    laid = places.select("text_key", "length", windows_over(F.col("at"), F.col("length"), F.col("total"), least).alias("spans"))
+    laid = stored(laid.where(F.size("spans") > 0), "window-places")
+    cut = texts.join(to_all(laid), "text_key").select("text_key", "length", "spans", shingles(F.col("text"), size).alias("all"))
+    each = cut.select("text_key", "length", "all", F.explode("spans").alias("span"))
+    hashes = F.slice("all", F.col("span.start") + 1, F.col("span.width")).alias("hashes")
+    return each.select("text_key", "length", "span.*", hashes).dropDuplicates(["text_key", "length", "start", "width"])
+
+
+def leaks_of_size(docs: DataFrame, items: DataFrame, size: int, least: float) -> DataFrame:
+    """``text_key``, ``item`` and the ``best`` window of texts that hold items whose shingles have ``size`` words."""
+    window = ["text_key", "length", "start", "width"]
+    windows = stored(item_windows(docs, items, size, least).withColumn("bits", simhash(F.col("hashes"))), "windows")
+    index = items.select("item", "length", "item_bits", F.explode(block_keys(F.col("item_bits"), 2)).alias("key"))
+    tried = windows.select(*window, "bits", F.explode(block_keys(F.col("bits"), 1)).alias("key"))
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
+    near = tried.join(to_all(index), ["length", "key"]).where(close).select(*window, "item").distinct()
+    compared = windows.join(near, window).join(to_all(items.select("item", "item_hashes")), "item")
+    alike = compared.withColumn("similarity", similarity(F.col("item_hashes"), F.col("hashes"))).where(F.col("similarity") >= least)
+    best = F.max_by(F.struct(F.col("start").cast("long").alias("start_word"), "similarity"), F.struct("similarity", -F.col("start"), "width"))
+    return alike.groupBy("text_key", "item").agg(best.alias("best"))
+
+
+def leaking_texts(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``text_key``, ``item_id``, ``start_word`` and ``similarity`` of each text's best window for each item."""
+    item_words = F.size(words(text_of()))
+    sized = benchmark.where(item_words > 0).select("item_id", F.least(item_words, F.lit(SHINGLE_WORDS)).alias("size"), F.col("text").alias("item_text"))
+    hashed = sized.select(F.xxhash64("item_id", "item_text").alias("item"), "item_id", "size", shingles(F.col("item_text")).alias("item_hashes"))
+    fields = ("*", F.size("item_hashes").alias("length"), simhash(F.col("item_hashes")).alias("item_bits"))
+    items = stored(hashed.dropDuplicates(["item"]).select(*fields), "benchmark-items")
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())  # at most SHINGLE_WORDS values
+    found = [leaks_of_size(docs, items.where(F.col("size") == size), size, least) for size in sizes or [SHINGLE_WORDS]]
+    return stored(reduce(DataFrame.union, found).join(to_all(items.select("item", "item_id")), "item").select("text_key", "item_id", "best.*"), "leaks")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word`` and ``similarity`` of each row's best window for each item.
 
-    Items or documents with null or empty text match nothing. A text shorter than a shingle only
-    matches one of the same words.
+    Items or documents with null or empty text match nothing. An item shorter than a shingle is found where
+    all its words follow one another. Repeated rows each have their own results.
     """
-    hashed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles(text_of()).alias("item_hashes")).where(F.size("item_hashes") > 0)
-    items = stored(hashed.dropDuplicates(["item"]).withColumn("item_bits", simhash(F.col("item_hashes"))), "benchmark-items")
-    windows = stored(item_windows(docs, items.select(F.col("item").alias("item_id"), "item_hashes")).withColumn("bits", simhash(F.col("hashes"))), "windows")
-    index = items.select(F.col("item").alias("item_id"), F.explode(block_keys(F.col("item_bits"), 2)).alias("key"))
-    tried = windows.select("row", "item_id", "start", F.explode(block_keys(F.col("bits"), 1)).alias("key"))
-    near = tried.join(to_all(index), ["item_id", "key"], "left_semi").select("row", "item_id", "start").distinct()
-    candidates = windows.join(near, ["row", "item_id", "start"]).withColumnRenamed("item_id", "item")
-    compared = candidates.join(to_all(items), "item").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-    alike = compared.withColumn("similarity", similarity(F.col("item_hashes"), F.col("hashes"))).where(F.col("similarity") >= least)
-    best = F.max_by(F.struct(F.col("start").cast("long").alias("start_word"), "similarity"), F.struct("similarity", -F.col("start")))
-    return alike.groupBy("row", "doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    leaks = leaking_texts(docs, benchmark, least)
+    return docs.select("doc_id", text_key()).join(to_all(leaks), "text_key").select("doc_id", "item_id", "start_word", "similarity")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,10 +145,6 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without a benchmark item in their text, unchanged.
-
-    Rows are told apart by all their columns, so a null or repeated doc_id takes no other row with it.
-    """
-    named = docs.select(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text", whole_row(docs))
-    leaks = contaminated(named, benchmark).select("doc_id").distinct()
-    return named.join(leaks, "doc_id", "left_anti").select("row.*")
+    """The rows of ``docs`` without a benchmark item in their text, unchanged, whatever their other columns hold."""
+    leaks = leaking_texts(docs, benchmark).select("text_key").distinct()
+    return docs.select(text_key(), whole_row(docs)).join(to_all(leaks), "text_key", "left_anti").select("row.*")

@@ -64,7 +64,7 @@ def test_benchmark_items_are_found_as_by_brute_force(spark, monkeypatch, broadca
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(5)
     word = lambda: rng.choice("alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi".split()) + str(rng.randrange(9))
-    items = [(i, " ".join(word() for _ in range(rng.randrange(12, 60)))) for i in range(12)] + [(90, None), (91, ""), (92, "one two")]
+    items = [(i, " ".join(word() for _ in range(rng.randrange(12, 60)))) for i in range(12)] + [(90, None), (91, ""), (92, "one two"), (93, "lone")]
     docs = []
     for i in range(60):
         words = [word() for _ in range(rng.randrange(0, 80))]
@@ -72,16 +72,20 @@ def test_benchmark_items_are_found_as_by_brute_force(spark, monkeypatch, broadca
             copy = rng.choice(items[:12])[1].split()
             for _ in range(i % 4):
                 copy[rng.choice((0, -1, rng.randrange(len(copy))))] = word()
+            if i % 5 == 0:  # the passage's halves swapped
+                copy = copy[len(copy) // 2 :] + copy[: len(copy) // 2]
             at = rng.randrange(len(words) + 1)
             words[at:at] = copy
         docs.append((i, " ".join(words).upper() if i % 2 else "\n".join(words), "en", "s", 0))
-    docs += [(None, items[0][1], "en", "s", 0), (70, None, "en", "s", 0), (71, "one TWO", "en", "s", 0)]
-    shingles = lambda t: (lambda w: [tuple(w[k : k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))])((t or "").lower().split())
+    docs += [(None, items[0][1], "en", "s", 0), (70, None, "en", "s", 0), (71, "one TWO", "en", "s", 0), (72, "a lone word, then one two three", "en", "s", 0)]
+    docs += [(73, items[1][1] + " end", "en", "s", 0)] * 2
+    split = lambda t: (t or "").lower().split()
+    shingles = lambda w, size: [tuple(w[k : k + size]) for k in range(len(w) - size + 1)]
     expected = set()
     for doc_id, text, *_ in docs:
-        inside = shingles(text)
         for item_id, item in items:
-            wanted = shingles(item)
+            size = min(5, len(split(item)))
+            wanted, inside = (shingles(split(t), size) if size else [] for t in (item, text))
             windows = [inside[max(s, 0) : s + len(wanted)] for s in range(-len(wanted) + 1, len(inside))]
             if wanted and any(w and weighted_jaccard(w, wanted) >= 0.8 for w in windows):
                 expected.add((doc_id, item_id))
@@ -90,7 +94,24 @@ def test_benchmark_items_are_found_as_by_brute_force(spark, monkeypatch, broadca
     assert len(expected) > 20 and found == expected
     clean = decontamination.without_leaks(table, benchmark)
     assert clean.columns == table.columns
-    assert clean.count() == len(docs) - len({d for d, _ in expected})
+    leaking = {d for d, _ in expected}
+    assert sorted(r["doc_id"] or -1 for r in clean.collect()) == sorted(d or -1 for d, *_ in docs if d not in leaking)
+
+
+def test_a_rearranged_benchmark_item_is_found_through_the_index(spark, monkeypatch):
+    words = [f"w{i}" for i in range(80)]
+    text = " ".join(["before"] * 9 + words[40:] + words[:40] + ["after"] * 9)
+    docs = spark.createDataFrame([(1, text), (2, "word " * 50_000 + text), (3, " ".join(words[::-1]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words)), (7, " ".join(words))], "item_id long, text string")
+    found = sorted(decontamination.contaminated(docs, benchmark).collect())
+    assert [(r["doc_id"], r["item_id"], r["start_word"]) for r in found] == [(1, 7, 9), (2, 7, 50_009)]
+    assert all(r["similarity"] == 72 / 80 for r in found)
+    for some, other in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
+        assert decontamination.contaminated(some, other).count() == 0
+        assert decontamination.without_leaks(some, other).count() == some.count()
+    # with keys that never meet, nothing tells which item a window may hold
+    monkeypatch.setattr(decontamination, "block_keys", lambda bits, flips: F.array(F.struct(F.lit(flips).alias("block"), bits.alias("value"))))
+    assert decontamination.contaminated(docs, benchmark).count() == 0
 
 
 def test_license_notices():
