@@ -15,10 +15,10 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.common import map_batches, read, stored
+from stratus.llm.common import map_batches, read, stored, text_of, whole_row
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -48,12 +48,25 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row; null text counts as empty."""
+    """``doc_id``, ``twin`` and ``bits`` (the fingerprint as a signed long) of every row; null text counts as empty.
+
+    ``twin`` is the same for rows with one text, and tells apart rows that share a doc_id.
+    """
+
+    def rows(doc_id, twin, text):
+        return {"doc_id": doc_id, "twin": twin, "bits": [fingerprint(t or b"", shingle_words) for t in text]}
+
+    columns = docs.select(F.col("doc_id").cast("long"), twin(), F.col("text").cast("binary"))
+    return map_batches(columns, rows, "doc_id long, twin string, bits long")
+
+
+def row_id() -> Column:
+    """The doc_id as text, empty for null, so that joins match nulls too."""
+    return F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias("id")
 
-    def rows(doc_id, text):
-        return {"doc_id": doc_id, "bits": [fingerprint(t or b"", shingle_words) for t in text]}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), rows, "doc_id long, bits long")
+def twin() -> Column:
+    return F.md5(text_of()).alias("twin")
 
 
 @cache
@@ -158,18 +171,20 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` (the smallest doc_id reachable over links) of every row.
+    """``doc_id``, ``twin``, ``bits``, ``component_id`` (the smallest doc_id reachable over links) and ``kept_twin`` of every row.
 
     Texts without words have fingerprint zero and link like any other. Repeated rows stay; a row whose
-    doc_id is null belongs to its group but never names it.
+    doc_id is null belongs to its group but never names it. ``kept_twin`` marks the text that stands for the
+    group: of the rows with its smallest doc_id (null if it has no other) the one with the least ``twin``.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "twin"))
+    prints = stored(marked.groupBy("bits").agg(first.alias("first")), "distinct-fingerprints")
     roots = components(links(prints, max_distance))
     linked = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(linked.join(smallest, "root").select("bits", "component_id"), "fingerprint-groups")
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    smallest = linked.groupBy("root").agg(F.min("first").alias("kept"))
+    named = linked.join(smallest, "root").select("bits", F.col("kept.doc_id").alias("component_id"), F.col("kept.twin").alias("kept_twin"))
+    return marked.join(stored(named, "fingerprint-groups"), "bits").select("doc_id", "twin", "bits", "component_id", "kept_twin")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,11 +194,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the document with the smallest doc_id stays.
+    """The rows of ``docs`` without near copies: of each group one row stays, with the group's smallest doc_id.
 
-    Rows with a null doc_id cannot be told apart and all stay; of rows that repeat a doc_id one stays.
+    Rows are told apart by doc_id and text, so a repeated or null doc_id takes no other text with it. Of
+    rows equal in both one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull())
-    return named.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    stands = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("twin") == F.col("kept_twin"))
+    copies = groups.where(~stands).select(row_id(), "twin").distinct()
+    named = docs.select(row_id(), twin(), whole_row(docs))
+    return named.join(copies, ["id", "twin"], "left_anti").dropDuplicates(["id", "twin"]).select("row.*")

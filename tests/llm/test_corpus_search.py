@@ -50,10 +50,20 @@ def test_groups_of_odd_rows(spark):
     assert groups == [(0, 9), (1, 1), (2, 2), (3, 1), (5, 2), (7, 7), (9, 9), (9, 9)]
     kept = near_duplicates.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 7, 9]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [1, 2, 7, 9]
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_shared_or_missing_id_takes_no_other_text_with_it(spark):
+    one, two, three = (" ".join(f"{p}{i}" for i in range(40)) for p in "abc")
+    rows = [(1, one), (5, one.upper()), (5, two), (5, two), (None, three), (None, three), (None, one), (None, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("twin", F.lit("clash")).withColumn("id", F.lit(1))
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, one), (5, two), (0, three), (0, "alone here")])
+    assert near_duplicates.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
 def weighted_jaccard(a, b):
     common = sum(min(a.count(x), b.count(x)) for x in set(a))
     return common / (len(a) + len(b) - common)
