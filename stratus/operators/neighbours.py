@@ -9,6 +9,7 @@ from stratus.functions import haversine_km
 from stratus.operators.observations import latest_per_city
 
 EARTH_KM = 6371.0
+CUBE = ["x", "y", "z"]
 #: Room for rounding in a distance or difference.
 SLACK = 1e-9
 
@@ -24,6 +25,21 @@ def city_positions(obs: DataFrame) -> DataFrame:
     return latest_per_city(obs, ["city_id", "latitude", "longitude", "timestamp"], both).drop("timestamp")
 
 
+def in_cubes(places: DataFrame, km: float) -> DataFrame:
+    """``places`` with the cube of ``km`` edges, ``x``, ``y`` and ``z``, that holds each position."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    along = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return places.select("*", *[F.floor(v * (EARTH_KM / km)).alias(axis) for axis, v in zip(CUBE, along)])
+
+
+def with_adjoining_cubes(placed: DataFrame) -> DataFrame:
+    """Each row 27 times: in its own cube and in all that touch it."""
+    steps = F.explode(F.array(*map(F.lit, (-1, 0, 1))))
+    for axis in CUBE:
+        placed = placed.withColumn("step", steps).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    return placed
+
+
 def neighbours(cities: DataFrame, km: float) -> DataFrame:
     """All pairs ``city_id``, ``neighbour_id`` of different cities at most ``km`` apart, in both directions.
 
@@ -31,16 +47,11 @@ def neighbours(cities: DataFrame, km: float) -> DataFrame:
     the arc over it, so all neighbours lie in the 27 cubes around a city's own. A join on the cube finds
     them, at the date line and the poles as anywhere else, and the distance decides.
     """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    along = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    placed = cities.select("city_id", "latitude", "longitude", *[F.floor(v * (EARTH_KM / km)).alias(k) for k, v in along.items()])
-    steps = F.explode(F.array(*map(F.lit, (-1, 0, 1))))
-    around = placed
-    for axis in along:
-        around = around.withColumn("step", steps).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-    other = placed.select(*along, F.col("city_id").alias("neighbour_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    placed = in_cubes(cities.select("city_id", "latitude", "longitude"), km)
+    around = with_adjoining_cubes(placed)
+    other = placed.select(*CUBE, F.col("city_id").alias("neighbour_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     near = haversine_km("latitude", "longitude", "lat", "lon", EARTH_KM) <= km
-    return around.join(other, list(along)).where((F.col("city_id") != F.col("neighbour_id")) & near).select("city_id", "neighbour_id")
+    return around.join(other, CUBE).where((F.col("city_id") != F.col("neighbour_id")) & near).select("city_id", "neighbour_id")
 
 
 def temperature_departures(obs: DataFrame, km: float = 200.0, degrees: float = 10.0) -> DataFrame:
