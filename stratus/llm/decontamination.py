@@ -92,13 +92,14 @@ def item_windows(docs: DataFrame, items: DataFrame, size: int, least: float) ->
     """
     known = items.select("length", F.explode("item_hashes").alias("hash")).distinct()
     texts = docs.select(text_key(), text_of().alias("text"))
-    every = texts.select("text_key", shingles(F.col("text"), size).alias("all"))
-    each = every.select("text_key", F.size("all").alias("total"), F.posexplode("all").alias("place", "hash"))
-    places = each.join(to_all(known), "hash").groupBy("text_key", "total", "length").agg(F.array_sort(F.collect_set("place")).alias("at"))
-    laid = places.select("text_key", "length", windows_over(F.col("at"), F.col("length"), F.col("total"), least).alias("spans"))
-    laid = stored(laid.where(F.size("spans") > 0), "window-places")
-    cut = texts.join(to_all(laid), "text_key").select("text_key", "length", "spans", shingles(F.col("text"), size).alias("all"))
-    each = cut.select("text_key", "length", "all", F.explode("spans").alias("span"))
+    each = texts.select("text_key", F.posexplode(shingles(F.col("text"), size)).alias("place", "hash"))
+    places = each.join(to_all(known), "hash").groupBy("text_key", "length").agg(F.array_sort(F.collect_set("place")).alias("at"))
+    fewest = F.ceil(F.col("length") * least - 1e-9).cast("int")  # so many shingles any window shares, however short
+    enough = F.exists(F.sequence(F.lit(0), F.size("at") - fewest), lambda i: F.get("at", i + fewest - 1) < F.get("at", i) + F.col("length"))
+    laid = stored(places.where(F.size("at") >= fewest).where(enough), "shared-places")
+    cut = texts.join(to_all(laid), "text_key").select("text_key", "length", "at", shingles(F.col("text"), size).alias("all"))
+    spans = windows_over(F.col("at"), F.col("length"), F.size("all"), least)
+    each = cut.select("text_key", "length", "all", F.explode(spans).alias("span"))
     hashes = F.slice("all", F.col("span.start") + 1, F.col("span.width")).alias("hashes")
     return each.select("text_key", "length", "span.*", hashes).dropDuplicates(["text_key", "length", "start", "width"])
 
