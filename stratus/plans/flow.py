@@ -15,7 +15,6 @@ from stratus.sources.tables import read_snapshot
 from stratus.streaming.ingest import start_ingest
 
 TOPIC = "weather_obs"
-FILE_RECORDS = 1_000_000
 
 
 def ingest_recording(records: DataFrame, lake_path: str) -> None:
@@ -28,8 +27,8 @@ def ingest_recording(records: DataFrame, lake_path: str) -> None:
     spark = records.sparkSession
     observed = F.expr("try_cast(get_json_object(cast(value AS string), '$.dt') AS bigint)")
     topic = scratch_path(spark, "recorded-topic")
-    write_in_order(records, [observed, "timestamp", "offset"], topic, max(4, -(-records.count() // FILE_RECORDS)))
-    start_ingest(topic_stream(spark, topic), lake_path, scratch_path(spark, "recording-checkpoint"), trigger={"availableNow": True}).lake.awaitTermination()
+    at_once = write_in_order(records, [observed, "timestamp", "offset"], topic, least_batches=4)
+    start_ingest(topic_stream(spark, topic, at_once), lake_path, scratch_path(spark, "recording-checkpoint"), trigger={"availableNow": True}).lake.awaitTermination()
 
 
 def load_recording(store: ParquetTables, locations: DataFrame, fetches: DataFrame, load_time) -> list[loads.LoadReport]:
