@@ -9,7 +9,7 @@ from stratus.operators.collection import recorded_topic
 from stratus.plans import loads
 from stratus.session import scratch_path
 from stratus.sources import lake
-from stratus.sources.replay import topic_stream, write_in_order
+from stratus.sources.replay import state_partitions, topic_stream, write_in_order
 from stratus.sources.store import AGGREGATES, ParquetTables
 from stratus.sources.tables import read_snapshot
 from stratus.streaming.ingest import start_ingest
@@ -28,7 +28,9 @@ def ingest_recording(records: DataFrame, lake_path: str) -> None:
     observed = F.expr("try_cast(get_json_object(cast(value AS string), '$.dt') AS bigint)")
     topic = scratch_path(spark, "recorded-topic")
     at_once = write_in_order(records, [observed, "timestamp", "offset"], topic, least_batches=4)
-    start_ingest(topic_stream(spark, topic, at_once), lake_path, scratch_path(spark, "recording-checkpoint"), trigger={"availableNow": True}).lake.awaitTermination()
+    with state_partitions(spark, at_once):
+        run = start_ingest(topic_stream(spark, topic, at_once), lake_path, scratch_path(spark, "recording-checkpoint"), trigger={"availableNow": True})
+    run.lake.awaitTermination()
 
 
 def load_recording(store: ParquetTables, locations: DataFrame, fetches: DataFrame, load_time) -> list[loads.LoadReport]:
