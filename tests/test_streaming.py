@@ -139,3 +139,16 @@ def test_progress_covers_more_batches_than_spark_keeps(spark, scratch):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert len(run.lake.recentProgress) < 5
     assert [b for b, rows, _ in batches if rows] == [0, 1, 2, 3, 4]
+
+
+def test_the_lake_has_no_checksum_file_beside_each_small_file(spark, scratch):
+    src, lake, hourly = (os.path.join(scratch, n) for n in ("topic", "lake", "hourly"))
+    _write_batch(spark, src, [(payload(1, dt_s=_epoch(T0)), 0), (payload(2, dt_s=_epoch(T0), name="Da Nang"), 1)])
+    _write_batch(spark, src, [(payload(1, dt_s=_epoch(T0) + 60), 2)])
+    I.start_ingest(_stream(spark, src), lake, os.path.join(scratch, "ckpt"), trigger=ONCE).lake.awaitTermination()
+    I.start_unrounded_ingest(_stream(spark, src), hourly, os.path.join(scratch, "hourly-ckpt"), ONCE).awaitTermination()
+    assert spark.conf.get("fs.file.impl", None) is None
+    assert L.compact(spark, lake, ["2024-01-01"]) == 2
+    assert L.read_lake(spark, lake).count() == L.read_lake(spark, hourly, L.HOURLY_SCHEMA).count() == 3
+    rows = [f for top in (lake, hourly) for d, _, files in os.walk(top) if "date=" in d for f in files]
+    assert len(rows) >= 6 and all(f.endswith(".parquet") for f in rows)
