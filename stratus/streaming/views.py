@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: The observation columns that windows and sessions read.
+WINDOW_COLUMNS = ["city_id", "timestamp", "temperature_celsius", "rain_1h_mm"]
+SESSION_COLUMNS = ["city_id", "timestamp"]
+
+
 def hourly_windows(obs: DataFrame) -> DataFrame:
     """Tumbling one-hour windows per city (UTC-aligned), each appended once the watermark passes it."""
     w = obs.groupBy(F.window("timestamp", "1 hour").alias("w"), "city_id").agg(
