@@ -140,3 +140,14 @@ def test_values_of_another_json_type_are_null(spark):
     assert (first.id, first.name, first.base, first.main.temp, first.main.pressure) == (1, None, None, None, 1009)
     assert tuple(first.weather[0]) == (1, None, "123", None)
     assert (second.name, second.sys.country, second.sys.type) == ("123", None, 1)
+
+
+def test_text_that_looks_like_another_type_is_told_from_it(spark):
+    texts = ["12", "-1.5e3", "true", "false", "{}", "[1]", "", "null", "03d", "6th of October City"]
+    others = [12, -1500.0, True, False, {}, [1], None]
+    weather = lambda x: [{"id": 1, "main": "Rain", "description": "rain"}, {"id": 2, "main": x, "description": x}]
+    recs = [payload(name=x, weather=weather(x), sys={"country": x}) for x in [*texts, *others]]
+    rows = M.decode(topic(spark, recs), keep=("offset",)).orderBy("offset").collect()
+    want = [*texts, *[None] * len(others)]
+    assert [r.name for r in rows] == [r.weather[1].main for r in rows] == [r.sys.country for r in rows] == want
+    assert all(r.id == 7 and r.weather[0].main == "Rain" for r in rows)
