@@ -59,10 +59,10 @@ class ContinuousLoad:
 
     def first_positions(self, flat: DataFrame) -> DataFrame:
         """New cities, each from its first record with a name and position that the table can hold."""
-        valid = C.check(flat.select(*CITY_COLUMNS, *ORDER_COLUMNS), C.CITY_RULES).where("accepted")
-        unseen = valid.join(self.store.read(CITIES).select("city_id"), "city_id", "left_anti")
+        unseen = flat.select(*CITY_COLUMNS, *ORDER_COLUMNS).join(self.store.read(CITIES).select("city_id"), "city_id", "left_anti")
+        valid = C.check(unseen, C.CITY_RULES).where("accepted")
         values = [c for c in CITY_COLUMNS if c != "city_id"]
-        first = unseen.groupBy("city_id").agg(F.min_by(F.struct(*values), F.struct(*ORDER_COLUMNS)).alias("first"))
+        first = valid.groupBy("city_id").agg(F.min_by(F.struct(*values), F.struct(*ORDER_COLUMNS)).alias("first"))
         return C.conform(first.select("city_id", "first.*"), C.CITY_RULES)
 
     def unseen_facts(self, flat: DataFrame, aside: DataFrame) -> DataFrame:
